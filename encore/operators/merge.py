@@ -89,4 +89,5 @@ def keep_latest_batch(
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     spread = F.when(has_null, F.xxhash64(*df.columns)).otherwise(F.lit(0))
     latest = F.max(batch).over(Window.partitionBy(*keys, spread))
-    return df.where(has_null | (F.col(batch) == latest))
+    marked = df.withColumn("__latest", latest)
+    return marked.where(has_null | (F.col(batch) == F.col("__latest"))).drop("__latest")

@@ -260,15 +260,19 @@ def song_lookup_order() -> list:
     return [F.col("song_year").desc_nulls_first(), F.col("song_id").asc_nulls_last()]
 
 
-def fact_rows(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
+def fact_rows(events: DataFrame, artists: DataFrame, songs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Distinct song-play rows of a batch, with artist and song ids looked up.
 
     artist_id: best artist whose name equals the logged artist exactly.
     song_id: best song whose title equals the logged song with outer spaces
     trimmed.  A miss gives NULL and no play is added or dropped by a lookup.
-    Rows sharing (ts, sessionid) but differing elsewhere all stay.
+    Rows sharing (ts, sessionid) but differing elsewhere all stay.  ``carry``
+    names event columns (such as the batch date) kept beside the fact columns
+    and included in the deduplication.
     """
-    plays = play_rows(events).select("ts", "sessionid", "userid", "auth", "level", "artist", "song", "location", "useragent")
+    plays = play_rows(events).select(
+        "ts", "sessionid", "userid", "auth", "level", "artist", "song", "location", "useragent", *carry
+    )
     with_artist = lookup_best(plays, artists, F.col("artist"), "artist_name", artist_lookup_order(), "artist_id")
     with_song = lookup_best(with_artist, songs, F.trim(F.col("song")), "song_title", song_lookup_order(), "song_id")
     return with_song.select(
@@ -282,6 +286,7 @@ def fact_rows(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFr
         F.col("useragent").alias("user_agent"),
         bounded_text("auth", 25).alias("user_logged"),
         epoch_ms_to_second("ts").alias("creation_timestamp"),
+        *carry,
     ).distinct()
 
 
