@@ -6,7 +6,6 @@ import datetime as dt
 import glob
 import math
 import os
-from collections import Counter
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -22,27 +21,29 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
-def normalized(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _sort_key(row):
+    # Floats sort last and coarsely, so tiny summation differences keep rows aligned.
+    exact = tuple((v is None, "" if v is None else repr(v)) for v in row if not isinstance(v, float))
+    approx = tuple(float(f"{v:.4g}") if v == v else 0.0 for v in row if isinstance(v, float))
+    return exact, approx
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return (a != a and b != b) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(df: DataFrame, folder: str, sql: str) -> None:
     cols, expected = duckdb_rows(folder, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
-    got = normalized(tuple(r) for r in df.collect())
-    want = normalized(expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
-    )
+    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert all(_same(a, b) for a, b in zip(g, w)), f"row {g} differs from expected {w}"
