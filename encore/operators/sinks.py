@@ -11,6 +11,7 @@ system the cluster can reach.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -61,3 +62,51 @@ class Warehouse:
         commit.write.mode("errorifexists").json(f"{self._table_dir(name)}/_commits/{v:06d}")
         self._versions[name] = v
         return v
+
+
+@dataclass
+class SegmentLog:
+    """An append-only table made of committed segments, one per processed batch.
+
+    ``append(df, segment)`` writes ``df`` once per segment id: a segment that is
+    already committed is skipped, so a streaming micro-batch that Spark
+    re-delivers after a failure adds nothing twice.  An attempt that died
+    before committing leaves only an uncommitted folder, which readers ignore.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return (
+                self.spark.read.schema("segment BIGINT, path STRING")
+                .option("recursiveFileLookup", "true")
+                .json(f"{self.root.rstrip('/')}/_commits")
+            )
+        except AnalysisException:
+            return None
+
+    def committed(self) -> dict[int, str]:
+        log = self._commits()
+        if log is None:
+            return {}
+        # One row per committed segment: bounded by the number of batches processed.
+        return {r["segment"]: r["path"] for r in log.collect()}
+
+    def append(self, df: DataFrame, segment: int) -> bool:
+        """Write ``df`` as ``segment`` unless it is committed already; True when written."""
+        if segment in self.committed():
+            return False
+        path = f"{self.root.rstrip('/')}/segment-{segment:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        entry = self.spark.createDataFrame([(segment, path)], "segment BIGINT, path STRING").coalesce(1)
+        entry.write.mode("errorifexists").json(f"{self.root.rstrip('/')}/_commits/{segment:012d}-{uuid.uuid4().hex[:8]}")
+        return True
+
+    def read(self, schema: StructType) -> DataFrame:
+        """All committed segments (an empty table of ``schema`` when there are none)."""
+        paths = sorted(set(self.committed().values()))
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
