@@ -27,9 +27,9 @@ def read_log_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     whole by one task; the daily layout bounds a file to one day of one
     producer, and parallelism comes from the number of files.
     """
-    files = spark.read.option("wholetext", "true").text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.split("value", "\r?\n").alias("lines"),
+        F.split("value", r"\r?\n").alias("lines"),
     )
     exploded = files.select(
         "source_file", F.size("lines").alias("n"), F.posexplode("lines").alias("pos", "line")
@@ -53,7 +53,7 @@ def read_catalog_files(spark: SparkSession, prefix: str) -> DataFrame:
     A prefix that matches nothing yields an empty table rather than an error.
     """
     try:
-        files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(prefix)
+        files = spark.read.option("recursiveFileLookup", "true").text(prefix, wholetext=True)
     except AnalysisException:
         return spark.createDataFrame([], "file_path string, body string")
     return files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
