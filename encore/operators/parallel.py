@@ -1,0 +1,19 @@
+"""Parallelism for CPU-heavy first stages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A single large unsplittable input (one Parquet row group, one compressed
+    JSON file) would otherwise run CPU-heavy parsing in one task.  Inputs that
+    already span the cluster are left as they are, so large jobs pay no extra
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -6,10 +6,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.operators.parallel import spread_for_cpu
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    A table whose files split into fewer partitions than the cluster has cores
+    (a single large row group, say) is spread round-robin so the first stage
+    does not run in one task; filters and column pruning still reach the scan.
+    """
+    return spread_for_cpu(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def shared_root(spark: SparkSession) -> str:
