@@ -229,11 +229,13 @@ def load_times(target: DataFrame, events: DataFrame) -> DataFrame:
     """Times grow by the ts values not yet present; existing rows never change.
 
     Only target rows inside the batch's ts range can match, so the anti join
-    reads that slice of the target (a range filter Parquet can skip by).
+    reads that slice of the target: the bounds are scalar subqueries, one
+    aggregate over the batch.
     """
     rows = time_rows(events)
-    bounds = events.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    window = target.join(F.broadcast(bounds), (target["time_id"] >= bounds["lo"]) & (target["time_id"] <= bounds["hi"]), "left_semi")
+    lo = events.agg(F.min("ts")).scalar()
+    hi = events.agg(F.max("ts")).scalar()
+    window = target.where(F.col("time_id").between(lo, hi))
     new = rows.join(window.select("time_id"), "time_id", "left_anti")
     return target.unionByName(new)
 
