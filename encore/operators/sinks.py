@@ -54,6 +54,10 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(f"{self._table_dir(name)}/snapshot-{v:06d}")
 
+    def log(self, name: str) -> "SegmentLog":
+        """An append-only table under this root, for tables that only grow by loads."""
+        return SegmentLog(self.spark, self._table_dir(name))
+
     def replace(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the next snapshot of ``name`` and commit it; returns its version."""
         v = self.version(name) + 1
@@ -104,6 +108,10 @@ class SegmentLog:
         entry.write.mode("errorifexists").json(f"{self.root.rstrip('/')}/_commits/{segment:012d}-{uuid.uuid4().hex[:8]}")
         return True
 
+    def next_segment(self) -> int:
+        """One more than the greatest committed segment id (1 for an empty log)."""
+        return max(self.committed(), default=0) + 1
+
     def read(self, schema: StructType) -> DataFrame:
         """All committed segments (an empty table of ``schema`` when there are none)."""
         paths = sorted(set(self.committed().values()))

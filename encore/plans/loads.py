@@ -18,6 +18,7 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.types import LongType, StructType
 from pyspark.sql import functions as F
 
 from encore.functions import batch_date, user_id
@@ -42,6 +43,7 @@ from encore.plans.star import (
     load_songplays,
     load_songs,
     load_times,
+    new_time_rows,
     load_users,
     song_rows,
     user_rows,
@@ -87,25 +89,60 @@ def events_of_day(events: DataFrame, day: dt.date | str) -> DataFrame:
 
 # ---------------------------------------------------------------- one day, stored
 
+FACT_LOG_SCHEMA = StructType(list(SONGPLAYS_SCHEMA.fields)).add("load_seq", LongType())
+
+
+def stored_fact(warehouse: Warehouse) -> DataFrame:
+    """The stored fact: per (unix_ts, session_id), the rows of the latest load that carried it.
+
+    The fact is an append-only log of loads, so a load writes only its own
+    rows; this view applies the deletes.  A NULL key part never matches, so
+    such rows survive from every load, as with delete-then-insert.
+    """
+    log = warehouse.log("songplays").read(FACT_LOG_SCHEMA)
+    return keep_latest_batch(log, SONGPLAYS_KEY, "load_seq").drop("load_seq")
+
+
+def stored_times(warehouse: Warehouse) -> DataFrame:
+    """The stored time dimension: every appended row (each ts is appended once)."""
+    return warehouse.log("times").read(TIMES_SCHEMA)
+
+
+def stored_star(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """All five stored tables."""
+    return {
+        "users": warehouse.read("users", USERS_SCHEMA),
+        "songs": warehouse.read("songs", SONGS_SCHEMA),
+        "artists": warehouse.read("artists", ARTISTS_SCHEMA),
+        "times": stored_times(warehouse),
+        "songplays": stored_fact(warehouse),
+    }
+
+
 def load_day(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, rules: DataFrame | None = None) -> list[dict]:
     """Load one batch into the stored star schema, then run the quality rules.
 
     Dimensions load before the fact, and the fact looks its ids up in the
-    dimensions just written.  Each table is written as a new snapshot, so a
-    failed step leaves the earlier snapshot readable and a rerun of the same
-    day changes nothing for non-NULL keys.  The rules run after all loads;
-    every rule is evaluated and any failure raises after the report.
+    dimensions just written.  Users, songs and artists are written as new
+    snapshots; times and the fact only append this batch's rows, so a day's
+    load costs the day's data, not the whole history.  A failed step leaves
+    the earlier state readable, and a rerun of the same day changes nothing
+    for non-NULL keys.  The rules run after all loads; every rule is
+    evaluated and any failure raises after the report.
     """
     wh = warehouse
     wh.replace("users", load_users(wh.read("users", USERS_SCHEMA), events))
     wh.replace("songs", load_songs(wh.read("songs", SONGS_SCHEMA), catalog))
     wh.replace("artists", load_artists(wh.read("artists", ARTISTS_SCHEMA), catalog))
-    wh.replace("times", load_times(wh.read("times", TIMES_SCHEMA), events))
+    times = wh.log("times")
+    times.append(new_time_rows(stored_times(wh), events), times.next_segment())
+    fact = wh.log("songplays")
+    seq = fact.next_segment()
     rows = fact_rows(events, wh.read("artists"), wh.read("songs"))
-    wh.replace("songplays", load_songplays(wh.read("songplays", SONGPLAYS_SCHEMA), rows))
+    fact.append(rows.withColumn("load_seq", F.lit(seq).cast("bigint")), seq)
     if rules is None:
         return []
-    report = quality_report(rules, {t: wh.read(t) for t in STAR_TABLES})
+    report = quality_report(rules, stored_star(wh))
     return enforce(report)
 
 
@@ -123,7 +160,7 @@ def run_daily_load(spark: SparkSession, folder: str, day: dt.date | str = "2018-
         load_day(warehouse, events, read_table(spark, folder, "song_catalog"), read_table(spark, folder, "quality_rules"))
     except QualityCheckFailed as failed:
         log.error("daily load of %s failed its quality gate: %s", day, failed)
-    return warehouse.read("songplays")
+    return stored_fact(warehouse)
 
 
 # ---------------------------------------------------------------- ranges in one pass

@@ -225,8 +225,8 @@ def time_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def load_times(target: DataFrame, events: DataFrame) -> DataFrame:
-    """Times grow by the ts values not yet present; existing rows never change.
+def new_time_rows(target: DataFrame, events: DataFrame) -> DataFrame:
+    """Time rows of the batch whose ts is not yet in ``target``.
 
     Only target rows inside the batch's ts range can match, so the anti join
     reads that slice of the target: the bounds are scalar subqueries, one
@@ -236,8 +236,12 @@ def load_times(target: DataFrame, events: DataFrame) -> DataFrame:
     lo = events.agg(F.min("ts")).scalar()
     hi = events.agg(F.max("ts")).scalar()
     window = target.where(F.col("time_id").between(lo, hi))
-    new = rows.join(window.select("time_id"), "time_id", "left_anti")
-    return target.unionByName(new)
+    return rows.join(window.select("time_id"), "time_id", "left_anti")
+
+
+def load_times(target: DataFrame, events: DataFrame) -> DataFrame:
+    """Times grow by the ts values not yet present; existing rows never change."""
+    return target.unionByName(new_time_rows(target, events))
 
 
 # ---------------------------------------------------------------- fact

@@ -54,7 +54,7 @@ def _catalog(spark):
 def _fact(wh):
     return sorted(
         (r["unix_ts"], r["session_id"], r["artist_id"], r["song_id"], r["user_id"], r["level"], r["creation_timestamp"])
-        for r in wh.read("songplays").collect()
+        for r in loads.stored_fact(wh).collect()
     )
 
 
@@ -72,7 +72,7 @@ def loaded(spark):
     day1 = events.where(F.col("source_file") == DAY1)
     day2 = events.where(F.col("source_file") == DAY2)
     loads.load_day(wh, day1, catalog)
-    after_day1 = {t: wh.read(t).collect() for t in ("users", "artists", "songs", "times")}
+    after_day1 = {t: df.collect() for t, df in loads.stored_star(wh).items() if t != "songplays"}
     assert _fact(wh) == sorted([ROW1, ROW2, ROW3], key=repr)
     loads.load_day(wh, day2, catalog)
     return wh, after_day1, day1, day2, catalog
@@ -97,16 +97,16 @@ def test_day_two_tables(loaded):
     wh, *_ = loaded
     assert _fact(wh) == sorted([ROW1, ROW2, ROW4, ROW5], key=repr)
     assert sorted((r["user_id"], r["level"]) for r in wh.read("users").collect()) == [(10, "free"), (30, "paid")]
-    times = wh.read("times").collect()
+    times = loads.stored_times(wh).collect()
     assert len(times) == 7
     assert sorted(r["hour_col"] for r in times if r["day_name"] == "Sunday") == [0, 1]
 
 
 def test_rerun_changes_nothing(loaded):
     wh, _, _, day2, catalog = loaded
-    before = {t: sorted(map(tuple, wh.read(t).collect()), key=_key) for t in loads.STAR_TABLES}
+    before = {t: sorted(map(tuple, df.collect()), key=_key) for t, df in loads.stored_star(wh).items()}
     loads.load_day(wh, day2, catalog)
-    after = {t: sorted(map(tuple, wh.read(t).collect()), key=_key) for t in loads.STAR_TABLES}
+    after = {t: sorted(map(tuple, df.collect()), key=_key) for t, df in loads.stored_star(wh).items()}
     assert before == after
 
 
@@ -121,7 +121,8 @@ def test_one_pass_backfill_equals_day_by_day(loaded, spark):
     events = loads.with_batch_date(_events(spark))
     tables = loads.backfill(events, _catalog(spark), spark.createDataFrame([], star.USERS_SCHEMA))
     for name in ("songplays", "users", "times"):
-        assert sorted(map(tuple, tables[name].collect()), key=_key) == sorted(map(tuple, wh.read(name).collect()), key=_key), name
+        stored = loads.stored_star(wh)[name]
+        assert sorted(map(tuple, tables[name].collect()), key=_key) == sorted(map(tuple, stored.collect()), key=_key), name
 
 
 def test_null_keys_never_match_unless_null_safe(spark):
