@@ -39,8 +39,8 @@ def random_walk_scores(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 200,
-    checkpoint_every: int = 10,
+    max_iterations: int = 300,
+    check_every: int = 10,
 ) -> DataFrame:
     """Stationary scores of a random walk with restarts (PageRank).
 
@@ -48,40 +48,38 @@ def random_walk_scores(
                            + sum over nodes u without out-edges of s(u) / N)
 
     Each iteration is one join of the edges with the current scores and one
-    aggregate; the mass of nodes without out-edges is a scalar subquery, not a
-    cross join.  Lineage is cut every ``checkpoint_every`` iterations with a
-    reliable checkpoint, and iteration stops once the total change falls below
-    ``tolerance``.
+    aggregate, written as a reliable checkpoint so the plan never grows with
+    the iteration count; the mass of nodes without out-edges is one scalar per
+    iteration.  Iteration stops once the total change over ``check_every``
+    iterations falls below ``tolerance``.
     """
     spark = nodes.sparkSession
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "artist string, score double")
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    links = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
-    links = links.checkpoint()
-    sinks = nodes.join(out.select(F.col("src").alias("artist")), "artist", "left_anti").checkpoint()
-    scores = nodes.select("artist", F.lit(1.0 / n).alias("score")).checkpoint()
+    links = edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share")).checkpoint()
+    marked = nodes.join(out.select(F.col("src").alias("artist"), F.lit(False).alias("sink")), "artist", "left")
+    marked = marked.select("artist", F.coalesce("sink", F.lit(True)).alias("sink")).checkpoint()
+    scores = marked.select("artist", "sink", F.lit(1.0 / n).alias("score")).checkpoint()
+    last_check = scores
     for i in range(1, max_iterations + 1):
-        dangling = sinks.join(scores, "artist").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        flow = links.join(scores.withColumnRenamed("artist", "src"), "src").groupBy(F.col("dst").alias("artist")).agg(
-            F.sum(F.col("score") * F.col("share")).alias("inflow")
-        )
-        new = nodes.join(flow, "artist", "left").select(
-            "artist",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(float(n)))).alias("score"),
-        )
-        if i % checkpoint_every == 0 or i == max_iterations:
-            new = new.checkpoint()
-            change = new.join(scores.withColumnRenamed("score", "old"), "artist").agg(
+        dangling = scores.where(F.col("sink")).agg(F.sum("score")).first()[0] or 0.0
+        flow = links.join(scores.select(F.col("artist").alias("src"), "score"), "src").groupBy(
+            F.col("dst").alias("artist")
+        ).agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+        base = (1.0 - damping) / n + damping * dangling / n
+        scores = marked.join(flow, "artist", "left").select(
+            "artist", "sink", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")
+        ).checkpoint()
+        if i % check_every == 0:
+            change = scores.join(last_check.select("artist", F.col("score").alias("old")), "artist").agg(
                 F.sum(F.abs(F.col("score") - F.col("old")))
             ).first()[0]
-            scores = new
+            last_check = scores
             if change is not None and change < tolerance:
                 break
-        else:
-            scores = new
-    return scores
+    return scores.select("artist", "score")
 
 
 def artist_rank(listens: DataFrame) -> DataFrame:
