@@ -27,6 +27,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     _versions: dict[str, int] = field(default_factory=dict)
+    _logs: dict[str, "SegmentLog"] = field(default_factory=dict)
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -56,7 +57,9 @@ class Warehouse:
 
     def log(self, name: str) -> "SegmentLog":
         """An append-only table under this root, for tables that only grow by loads."""
-        return SegmentLog(self.spark, self._table_dir(name))
+        if name not in self._logs:
+            self._logs[name] = SegmentLog(self.spark, self._table_dir(name))
+        return self._logs[name]
 
     def replace(self, name: str, df: DataFrame) -> int:
         """Write ``df`` as the next snapshot of ``name`` and commit it; returns its version."""
@@ -80,6 +83,7 @@ class SegmentLog:
 
     spark: SparkSession
     root: str
+    _known: dict[int, str] | None = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -92,11 +96,17 @@ class SegmentLog:
             return None
 
     def committed(self) -> dict[int, str]:
-        log = self._commits()
-        if log is None:
-            return {}
-        # One row per committed segment: bounded by the number of batches processed.
-        return {r["segment"]: r["path"] for r in log.collect()}
+        """Committed segment ids and folders.
+
+        The commit log is read once per object; later appends through the same
+        object are added as they commit.  One writer per log is assumed, as
+        with a streaming query and its checkpoint.
+        """
+        if self._known is None:
+            log = self._commits()
+            # One row per committed segment: bounded by the number of batches processed.
+            self._known = {} if log is None else {r["segment"]: r["path"] for r in log.collect()}
+        return dict(self._known)
 
     def append(self, df: DataFrame, segment: int) -> bool:
         """Write ``df`` as ``segment`` unless it is committed already; True when written."""
@@ -106,6 +116,8 @@ class SegmentLog:
         df.write.mode("errorifexists").parquet(path)
         entry = self.spark.createDataFrame([(segment, path)], "segment BIGINT, path STRING").coalesce(1)
         entry.write.mode("errorifexists").json(f"{self.root.rstrip('/')}/_commits/{segment:012d}-{uuid.uuid4().hex[:8]}")
+        self.committed()
+        self._known[segment] = path
         return True
 
     def next_segment(self) -> int:

@@ -13,7 +13,7 @@ clean AS (
     FROM dated d LEFT JOIN latest l ON d.ts = l.ts AND d.sessionid = l.sessionid
     WHERE d.ts IS NULL OR d.sessionid IS NULL OR d.batch_date = l.m
 ),
-a AS (SELECT DISTINCT uid, play_date FROM clean WHERE auth = 'Logged In' AND ts IS NOT NULL AND uid IS NOT NULL),
+a AS (SELECT DISTINCT uid, play_date FROM clean WHERE auth = 'Logged In' AND nullif(trim(userid), '') IS NOT NULL AND ts IS NOT NULL AND uid IS NOT NULL),
 cal AS (SELECT CAST(unnest(generate_series(min(play_date), max(play_date), INTERVAL 1 DAY)) AS DATE) AS d FROM a)
 SELECT cal.d AS activity_date, count(DISTINCT a.uid) AS users7
 FROM cal LEFT JOIN a ON a.play_date BETWEEN cal.d - INTERVAL 6 DAY AND cal.d GROUP BY cal.d

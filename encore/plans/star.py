@@ -111,7 +111,8 @@ def user_rows(events: DataFrame) -> DataFrame:
 
     Among rows with auth exactly 'Logged In', per user id the row with the
     greatest ts wins; a NULL ts counts as the greatest; remaining ties go to the
-    least first name, last name, gender and level, NULLs last.
+    least first name, last name, gender and level, NULLs last.  A signed-in row
+    without a user id inserts nothing: a NULL key could never be replaced.
     """
     rows = events.where(F.col("auth") == LOGGED_IN).select(
         user_id("userid").alias("user_id"),
@@ -128,7 +129,7 @@ def user_rows(events: DataFrame) -> DataFrame:
         F.col("gender").asc_nulls_last(),
         F.col("level").asc_nulls_last(),
     ]
-    return best_row_per_key(rows, ["user_id"], order).drop("ts")
+    return best_row_per_key(rows.where(F.col("user_id").isNotNull()), ["user_id"], order).drop("ts")
 
 
 def user_delete_keys(events: DataFrame) -> DataFrame:

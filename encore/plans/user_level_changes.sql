@@ -16,7 +16,7 @@ clean AS (
 s AS (SELECT uid, ts, level, lag(level) OVER (PARTITION BY uid ORDER BY ts, level) AS prev,
              row_number() OVER (PARTITION BY uid ORDER BY ts, level) AS i,
              row_number() OVER (PARTITION BY uid ORDER BY ts DESC, level DESC) AS j
-      FROM clean WHERE auth = 'Logged In' AND uid IS NOT NULL AND ts IS NOT NULL AND level IN ('free', 'paid'))
+      FROM clean WHERE auth = 'Logged In' AND nullif(trim(userid), '') IS NOT NULL AND uid IS NOT NULL AND ts IS NOT NULL AND level IN ('free', 'paid'))
 SELECT uid AS user_id, count(*) FILTER (WHERE prev = 'free' AND level = 'paid') AS upgrades,
        count(*) FILTER (WHERE prev = 'paid' AND level = 'free') AS downgrades,
        max(level) FILTER (WHERE i = 1) AS first_level, max(level) FILTER (WHERE j = 1) AS last_level

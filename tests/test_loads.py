@@ -24,6 +24,11 @@ def test_matches_sql(spark, sf001, name):
     assert_same(CASES[name](spark, sf001), sf001, reference_sql(name))
 
 
+@pytest.mark.parametrize("name", sorted(set(CASES) - {"daily_load"}))
+def test_odd_rows_match_sql(spark, odd, name):
+    assert_same(CASES[name](spark, odd), odd, reference_sql(name))
+
+
 def test_sql_load_equals_two_batch_backfill(spark, sf001):
     from pyspark.sql import functions as F
 
