@@ -17,9 +17,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from encore.functions import batch_date, user_id
 from encore.operators.merge import keep_latest_batch, replace_by_key
@@ -27,10 +27,12 @@ from encore.operators.quality import QualityCheckFailed, enforce, quality_report
 from encore.operators.relational import best_row_per_key
 from encore.operators.sinks import Warehouse
 from encore.plans.star import (
+    ARTISTS_KEY,
     ARTISTS_SCHEMA,
     LOGGED_IN,
     SONGPLAYS_KEY,
     SONGPLAYS_SCHEMA,
+    SONGS_KEY,
     SONGS_SCHEMA,
     TIMES_SCHEMA,
     USERS_KEY,
@@ -46,6 +48,7 @@ from encore.plans.star import (
     new_time_rows,
     load_users,
     song_rows,
+    user_delete_keys,
     user_rows,
 )
 from encore.session import read_table, work_dir
@@ -119,7 +122,13 @@ def stored_star(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def load_day(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, rules: DataFrame | None = None) -> list[dict]:
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count observed while it is written (no extra pass)."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
+def load_day(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, rules: DataFrame | None = None) -> dict:
     """Load one batch into the stored star schema, then run the quality rules.
 
     Dimensions load before the fact, and the fact looks its ids up in the
@@ -129,21 +138,29 @@ def load_day(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, rules:
     the earlier state readable, and a rerun of the same day changes nothing
     for non-NULL keys.  The rules run after all loads; every rule is
     evaluated and any failure raises after the report.
+
+    Returns the rows each table's insert wrote (deletes are not counted) and
+    the quality report.
     """
     wh = warehouse
-    wh.replace("users", load_users(wh.read("users", USERS_SCHEMA), events))
-    wh.replace("songs", load_songs(wh.read("songs", SONGS_SCHEMA), catalog))
-    wh.replace("artists", load_artists(wh.read("artists", ARTISTS_SCHEMA), catalog))
+    inserted = {}
+    users, inserted["users"] = counted(user_rows(events))
+    wh.replace("users", replace_by_key(wh.read("users", USERS_SCHEMA), users, USERS_KEY, delete_keys=user_delete_keys(events)))
+    songs, inserted["songs"] = counted(song_rows(catalog))
+    wh.replace("songs", replace_by_key(wh.read("songs", SONGS_SCHEMA), songs, SONGS_KEY))
+    artists, inserted["artists"] = counted(artist_rows(catalog))
+    wh.replace("artists", replace_by_key(wh.read("artists", ARTISTS_SCHEMA), artists, ARTISTS_KEY))
     times = wh.log("times")
-    times.append(new_time_rows(stored_times(wh), events), times.next_segment())
+    new_times, inserted["times"] = counted(new_time_rows(stored_times(wh), events))
+    times.append(new_times, times.next_segment())
     fact = wh.log("songplays")
     seq = fact.next_segment()
-    rows = fact_rows(events, wh.read("artists"), wh.read("songs"))
+    rows, inserted["songplays"] = counted(fact_rows(events, wh.read("artists"), wh.read("songs")))
     fact.append(rows.withColumn("load_seq", F.lit(seq).cast("bigint")), seq)
-    if rules is None:
-        return []
-    report = quality_report(rules, stored_star(wh))
-    return enforce(report)
+    result = {"inserted": {t: o.get.get("rows", 0) for t, o in inserted.items()}, "report": []}
+    if rules is not None:
+        result["report"] = enforce(quality_report(rules, stored_star(wh)))
+    return result
 
 
 def run_daily_load(spark: SparkSession, folder: str, day: dt.date | str = "2018-11-15") -> DataFrame:

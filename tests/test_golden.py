@@ -71,7 +71,8 @@ def loaded(spark):
     events, catalog = _events(spark), _catalog(spark)
     day1 = events.where(F.col("source_file") == DAY1)
     day2 = events.where(F.col("source_file") == DAY2)
-    loads.load_day(wh, day1, catalog)
+    counts = loads.load_day(wh, day1, catalog)["inserted"]
+    assert counts == {"users": 3, "songs": 4, "artists": 3, "times": 5, "songplays": 3}
     after_day1 = {t: df.collect() for t, df in loads.stored_star(wh).items() if t != "songplays"}
     assert _fact(wh) == sorted([ROW1, ROW2, ROW3], key=repr)
     loads.load_day(wh, day2, catalog)

@@ -183,3 +183,17 @@ def test_raw_files_round_trip(spark, sf0001):
         (r["file_path"], r["body"]) for r in catalog_rows
     )
     assert files.read_catalog_files(spark, f"{root}/nothing-here").count() == 0
+
+
+def test_jsonpaths_bind_columns_by_position(spark):
+    from encore.sources.json_lines import fields_from_jsonpaths, parse_records
+
+    fields = fields_from_jsonpaths(["$.ts", "$['userId']"], [("event_ts", "bigint"), ("user", "string")])
+    # Made-up lines for the test.
+    df = spark.createDataFrame([("a", 1, '{"ts": 5, "userId": "7", "extra": 1}')], "source_file string, line_no bigint, line string")
+    row = parse_records(df, "line", fields, ["source_file", "line_no"]).collect()[0]
+    assert (row["event_ts"], row["user"], row["reason"]) == (5, "7", None)
+    import pytest
+
+    with pytest.raises(ValueError):
+        fields_from_jsonpaths(["$.a"], [])
