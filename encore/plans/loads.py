@@ -42,7 +42,6 @@ from encore.plans.star import (
     fact_rows,
     known_users,
     load_artists,
-    load_songplays,
     load_songs,
     load_times,
     new_time_rows,

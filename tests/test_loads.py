@@ -1,6 +1,6 @@
 import pytest
 
-from encore.plans import loads, reference_sql, staging, star
+from encore.plans import loads, reference_sql, star
 from tests.compare import assert_same
 
 CASES = {
