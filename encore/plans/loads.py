@@ -94,15 +94,53 @@ def events_of_day(events: DataFrame, day: dt.date | str) -> DataFrame:
 FACT_LOG_SCHEMA = StructType(list(SONGPLAYS_SCHEMA.fields)).add("load_seq", LongType())
 
 
+COMPACTED_SCHEMA = StructType().add("through_seq", LongType())
+
+
+def _compacted_through(warehouse: Warehouse) -> int:
+    if not warehouse.exists("songplays_compacted"):
+        return 0
+    return warehouse.read("songplays_compacted").first()["through_seq"]
+
+
 def stored_fact(warehouse: Warehouse) -> DataFrame:
     """The stored fact: per (unix_ts, session_id), the rows of the latest load that carried it.
 
     The fact is an append-only log of loads, so a load writes only its own
     rows; this view applies the deletes.  A NULL key part never matches, so
-    such rows survive from every load, as with delete-then-insert.
+    such rows survive from every load, as with delete-then-insert.  Loads
+    folded into the compacted base by ``compact_fact`` are read from it, and
+    only the later loads are applied on top: base rows whose key a later load
+    carries are replaced by that load's rows.
     """
-    log = warehouse.log("songplays").read(FACT_LOG_SCHEMA)
-    return keep_latest_batch(log, SONGPLAYS_KEY, "load_seq").drop("load_seq")
+    through = _compacted_through(warehouse)
+    log = warehouse.log("songplays").read(FACT_LOG_SCHEMA).where(F.col("load_seq") > F.lit(through))
+    tail = keep_latest_batch(log, SONGPLAYS_KEY, "load_seq").drop("load_seq")
+    if through == 0:
+        return tail
+    base = warehouse.read("songplays_base", SONGPLAYS_SCHEMA)
+    return replace_by_key(base, tail, SONGPLAYS_KEY)
+
+
+def compact_fact(warehouse: Warehouse) -> int:
+    """Fold every committed load of the fact into a new base snapshot; returns the last load folded.
+
+    Readers keep reading the previous base and log until the new base and its
+    bound are both committed; the log itself is left untouched.
+    """
+    through = max(warehouse.log("songplays").committed(), default=0)
+    before = _compacted_through(warehouse)
+    if through <= before:
+        return through
+    newer = warehouse.log("songplays").read(FACT_LOG_SCHEMA).where(
+        (F.col("load_seq") > F.lit(before)) & (F.col("load_seq") <= F.lit(through))
+    )
+    latest = keep_latest_batch(newer, SONGPLAYS_KEY, "load_seq").drop("load_seq")
+    base = warehouse.read("songplays_base", SONGPLAYS_SCHEMA) if before else None
+    folded = latest if base is None else replace_by_key(base, latest, SONGPLAYS_KEY)
+    warehouse.replace("songplays_base", folded)
+    warehouse.replace("songplays_compacted", warehouse.spark.createDataFrame([(through,)], COMPACTED_SCHEMA))
+    return through
 
 
 def stored_times(warehouse: Warehouse) -> DataFrame:

@@ -134,3 +134,17 @@ def test_null_keys_never_match_unless_null_safe(spark):
     safe = replace_by_key(replace_by_key(rows.limit(0), rows, ["unix_ts", "session_id"], null_safe=True), rows,
                           ["unix_ts", "session_id"], null_safe=True)
     assert plain.count() == 4 and safe.count() == 2
+
+
+def test_compaction_keeps_the_fact_and_later_loads_apply_on_top(loaded):
+    wh, _, day1, day2, catalog = loaded
+    before = _fact(wh)
+    assert loads.compact_fact(wh) == 2
+    assert _fact(wh) == before
+    # Replaying day 1 after compaction rolls its keys back, as without compaction.
+    loads.load_day(wh, day1, catalog)
+    assert _fact(wh) == sorted([ROW1, ROW2, ROW3, ROW5], key=repr)
+    assert loads.compact_fact(wh) == 3
+    assert _fact(wh) == sorted([ROW1, ROW2, ROW3, ROW5], key=repr)
+    loads.load_day(wh, day2, catalog)
+    assert _fact(wh) == sorted([ROW1, ROW2, ROW4, ROW5], key=repr)
