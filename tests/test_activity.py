@@ -1,6 +1,6 @@
 import pytest
 
-from encore.plans import activity, reference_sql
+from encore.plans import activity, statement_sql
 from tests.compare import assert_same
 
 NAMES = [
@@ -17,10 +17,10 @@ NAMES = [
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql(spark, sf001, name):
     job = getattr(activity, f"run_{name}")
-    assert_same(job(spark, sf001), sf001, reference_sql(name))
+    assert_same(job(spark, sf001), sf001, statement_sql(name))
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_odd_rows_match_sql(spark, odd, name):
     job = getattr(activity, f"run_{name}")
-    assert_same(job(spark, odd), odd, reference_sql(name))
+    assert_same(job(spark, odd), odd, statement_sql(name))

@@ -1,6 +1,6 @@
 import pytest
 
-from encore.plans import loads, reference_sql, star
+from encore.plans import loads, statement_sql, star
 from tests.compare import assert_same
 
 CASES = {
@@ -21,12 +21,12 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, sf001, name):
-    assert_same(CASES[name](spark, sf001), sf001, reference_sql(name))
+    assert_same(CASES[name](spark, sf001), sf001, statement_sql(name))
 
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - {"daily_load"}))
 def test_odd_rows_match_sql(spark, odd, name):
-    assert_same(CASES[name](spark, odd), odd, reference_sql(name))
+    assert_same(CASES[name](spark, odd), odd, statement_sql(name))
 
 
 def test_sql_load_equals_two_batch_backfill(spark, sf001):

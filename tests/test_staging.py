@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from encore.operators.sinks import Warehouse
-from encore.plans import reference_sql, staging
+from encore.plans import statement_sql, staging
 from encore.session import work_dir
 from encore.sources import files
 from tests import brute
@@ -149,7 +149,7 @@ def test_catalog_refresh_matches_brute_force(spark, sf001):
 
 
 def test_prefix_scan_matches_sql(spark, sf001):
-    assert_same(staging.run_prefix_scan(spark, sf001), sf001, reference_sql("prefix_scan"))
+    assert_same(staging.run_prefix_scan(spark, sf001), sf001, statement_sql("prefix_scan"))
 
 
 def test_raw_files_round_trip(spark, sf0001):

@@ -1,7 +1,7 @@
-from encore.plans import reference_sql
+from encore.plans import statement_sql
 from encore.plans import star
 from tests.compare import assert_same
 
 
 def test_fact_songplays_matches_sql(spark, sf001):
-    assert_same(star.run_fact_songplays(spark, sf001), sf001, reference_sql("fact_songplays"))
+    assert_same(star.run_fact_songplays(spark, sf001), sf001, statement_sql("fact_songplays"))
