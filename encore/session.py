@@ -20,18 +20,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for checkpoints and job outputs.
 
     Jobs that must survive the loss of executors cut lineage by writing there
-    (tables, streaming checkpoints, ledgers).  The setting is read from the
-    session, never invented: a machine-local folder would not be visible to
-    other executors.
+    (tables, streaming checkpoints, ledgers).  It is the session's
+    ``spark.checkpoint.dir``; when that is unset, a folder under the session's
+    ``spark.sql.warehouse.dir`` (shared storage on a cluster) is used and
+    registered as the checkpoint folder, never a machine-local temporary one.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = f"{warehouse.rstrip('/')}/_encore_work"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

@@ -197,3 +197,15 @@ def test_jsonpaths_bind_columns_by_position(spark):
 
     with pytest.raises(ValueError):
         fields_from_jsonpaths(["$.a"], [])
+
+
+def test_odd_tables_match_brute_force(spark, odd):
+    lines = _lines(spark, odd)
+    accepted, rejected = _brute_stage(lines.collect())
+    got, report = staging.split_log_files(lines)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(accepted, key=repr)
+    assert {r["source_file"] for r in report.collect()} == rejected
+    status = {r["file_path"]: r["status"] for r in staging.run_catalog_quarantine(spark, odd).collect()}
+    for r in spark.read.parquet(f"{odd}/catalog_files.parquet").collect():
+        assert status[r["file_path"]] == _brute_catalog_status(r["body"]), r["body"]
+    test_catalog_refresh_matches_brute_force(spark, odd)
