@@ -45,3 +45,46 @@ def lookup_best(
     best = best_row_per_key(dim, [dim_key], order)
     best = best.select(F.col(dim_key).alias("__lookup_key"), F.col(value).alias(name))
     return df.join(best, df_key == best["__lookup_key"], "left").drop("__lookup_key")
+
+
+def consecutive_pairs(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    piece: Column,
+) -> DataFrame:
+    """Each row's value paired with the value of the next row of its key group.
+
+    Rows are ordered ascending by ``order`` within each group of ``keys``.
+    The ordered walk is split into pieces by ``piece``, an expression that
+    never decreases along ``order`` (the hour of a timestamp, say): rows are
+    sorted only inside (key, piece), and each piece's last row meets the next
+    piece's first row in a second walk over one summary row per piece.  A hot
+    key is therefore never sorted whole in one task.
+
+    Returns ``keys``, ``value`` and ``next_<value>``, one row per row that has
+    a successor.
+    """
+    nxt = f"next_{value}"
+    columns = list(dict.fromkeys([*keys, *order, value]))
+    ordered = df.select(*columns, piece.alias("__piece"))
+    # The value breaks ties last, so the walk inside a piece and the piece
+    # summaries below agree on which row comes first and last.
+    w = Window.partitionBy(*keys, "__piece").orderBy(*order, value)
+    inside = ordered.select(
+        *keys, value, F.lead(value).over(w).alias(nxt), F.lead(F.lit(True)).over(w).alias("__more")
+    ).where(F.col("__more")).drop("__more")
+    position = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)], F.col(value).alias("__value"))
+    pieces = ordered.groupBy(*keys, "__piece").agg(
+        F.min(position).getField("__value").alias("__first"),
+        F.max(position).getField("__value").alias("__last"),
+    )
+    wp = Window.partitionBy(*keys).orderBy("__piece")
+    across = pieces.select(
+        *keys,
+        F.col("__last").alias(value),
+        F.lead("__first").over(wp).alias(nxt),
+        F.lead(F.lit(True)).over(wp).alias("__more"),
+    ).where(F.col("__more")).drop("__more")
+    return inside.unionByName(across)

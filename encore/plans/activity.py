@@ -31,7 +31,7 @@ from encore.plans.star import (
     song_rows,
     SONGPLAYS_SCHEMA,
 )
-from encore.operators.relational import lookup_best
+from encore.operators.relational import consecutive_pairs, lookup_best
 from encore.session import read_table
 
 PAID = "paid"
@@ -62,6 +62,11 @@ def with_time(df: DataFrame) -> DataFrame:
     return df.withColumn("play_date", F.to_date(t)).withColumn("hour", F.hour(t))
 
 
+def _hour_piece() -> Column:
+    """Hour of ts since the epoch: the piece by which ordered walks are split."""
+    return F.floor(F.col("ts") / F.lit(3_600_000))
+
+
 def _uid() -> Column:
     return user_id("userid")
 
@@ -208,34 +213,28 @@ def run_song_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
 def user_level_changes(listens: DataFrame) -> DataFrame:
     """Plan changes per user between free and paid, in ts order (free first on equal ts).
 
-    The ordered walk is split by (user, hour): each piece reports its first and
-    last level and the changes inside it, and a second, much smaller walk over
-    the pieces adds the changes at their boundaries.  A hot account is thus
-    sorted in hour-sized pieces, never whole.
+    The ordered walk over a user's events is split by hour (see
+    ``consecutive_pairs``), so a hot account is never sorted whole.
     """
     ev = clean_events(listens).withColumn("uid", _uid()).where(
         (F.col("auth") == LOGGED_IN) & F.col("uid").isNotNull() & F.col("ts").isNotNull()
         & F.col("level").isin(FREE, PAID)
-    )
-    ev = ev.select("uid", "ts", "level", F.floor(F.col("ts") / F.lit(3_600_000)).alias("piece"))
-    order = [F.col("ts"), F.col("level")]  # 'free' sorts before 'paid'
-    w = Window.partitionBy("uid", "piece").orderBy(*order)
-    prev = F.lag("level").over(w)
-    steps = ev.withColumn("prev", prev)
-    pieces = steps.groupBy("uid", "piece").agg(
-        _count_if((F.col("prev") == FREE) & (F.col("level") == PAID)).alias("up"),
-        _count_if((F.col("prev") == PAID) & (F.col("level") == FREE)).alias("down"),
-        F.min(F.struct("ts", "level")).alias("first"),
-        F.max(F.struct("ts", "level")).alias("last"),
-    )
-    wp = Window.partitionBy("uid").orderBy("piece")
-    joined = pieces.withColumn("before", F.lag(F.col("last.level")).over(wp))
-    joined = joined.withColumn("first_level", F.col("first.level")).withColumn("last_level", F.col("last.level"))
-    return joined.groupBy(F.col("uid").alias("user_id")).agg(
-        (F.sum("up") + _count_if((F.col("before") == FREE) & (F.col("first_level") == PAID))).cast("bigint").alias("upgrades"),
-        (F.sum("down") + _count_if((F.col("before") == PAID) & (F.col("first_level") == FREE))).cast("bigint").alias("downgrades"),
-        F.min(F.struct("piece", "first_level")).getField("first_level").alias("first_level"),
-        F.max(F.struct("piece", "last_level")).getField("last_level").alias("last_level"),
+    ).select("uid", "ts", "level")
+    # 'free' sorts before 'paid', so ordering by (ts, level) puts free first on equal ts.
+    steps = consecutive_pairs(ev, ["uid"], ["ts", "level"], "level", _hour_piece())
+    changes = steps.groupBy("uid").agg(
+        _count_if((F.col("level") == FREE) & (F.col("next_level") == PAID)).alias("upgrades"),
+        _count_if((F.col("level") == PAID) & (F.col("next_level") == FREE)).alias("downgrades"),
+    )
+    ends = ev.groupBy("uid").agg(
+        F.min(F.struct("ts", "level")).getField("level").alias("first_level"),
+        F.max(F.struct("ts", "level")).getField("level").alias("last_level"),
+    )
+    return ends.join(changes, "uid", "left").select(
+        F.col("uid").alias("user_id"),
+        F.coalesce("upgrades", F.lit(0)).cast("bigint").alias("upgrades"),
+        F.coalesce("downgrades", F.lit(0)).cast("bigint").alias("downgrades"),
+        "first_level", "last_level",
     )
 
 
@@ -392,22 +391,27 @@ def run_new_vs_returning_listeners(spark: SparkSession, folder: str) -> DataFram
 def session_gaps(listens: DataFrame) -> DataFrame:
     """Gaps between a user's consecutive session starts, summarised per user.
 
-    Events collapse to one row per session before the per-user walk, so the
-    walk sorts sessions, not events.  The mean gap telescopes to
-    (last start - first start) / (sessions - 1).
+    Events collapse to one row per session, and the walk over a user's
+    sessions is split by day, so even a very active account is never sorted
+    whole.  The mean gap telescopes to (last start - first start) / (sessions - 1).
     """
     ev = clean_events(listens).withColumn("uid", _uid()).where(
         F.col("uid").isNotNull() & F.col("ts").isNotNull() & F.col("sessionid").isNotNull()
     )
     starts = ev.groupBy("uid", "sessionid").agg(F.min("ts").alias("start"))
-    w = Window.partitionBy("uid").orderBy("start", "sessionid")
-    gaps = starts.withColumn("gap", (F.col("start") - F.lag("start").over(w)) / F.lit(1000.0))
-    return gaps.groupBy(F.col("uid").alias("user_id")).agg(
-        _count().alias("sessions"),
-        F.min("gap").alias("min_gap"),
-        F.max("gap").alias("max_gap"),
-        ((F.max("start") - F.min("start")) / F.lit(1000.0) / (_count() - 1)).alias("avg_gap"),
+    day = F.floor(F.col("start") / F.lit(86_400_000))
+    pairs = consecutive_pairs(starts, ["uid"], ["start", "sessionid"], "start", day)
+    gaps = pairs.groupBy("uid").agg(
+        F.min((F.col("next_start") - F.col("start")) / F.lit(1000.0)).alias("min_gap"),
+        F.max((F.col("next_start") - F.col("start")) / F.lit(1000.0)).alias("max_gap"),
+    )
+    spans = starts.groupBy("uid").agg(
+        _count().alias("sessions"), F.min("start").alias("first"), F.max("start").alias("last")
     ).where(F.col("sessions") >= 2)
+    return spans.join(gaps, "uid").select(
+        F.col("uid").alias("user_id"), "sessions", "min_gap", "max_gap",
+        ((F.col("last") - F.col("first")) / F.lit(1000.0) / (F.col("sessions") - 1)).alias("avg_gap"),
+    )
 
 
 def run_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -523,12 +527,10 @@ def run_session_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_transitions(listens: DataFrame) -> DataFrame:
+    """Moves from each page to the next within a session (order: ts, item number, page)."""
     ev = clean_events(listens).where(F.col("sessionid").isNotNull() & F.col("ts").isNotNull())
-    w = Window.partitionBy("sessionid").orderBy("ts", "iteminsession", "page")
-    moves = ev.select("page", F.lead("page").over(w).alias("next_page"), F.lead(F.lit(True)).over(w).alias("has_next"))
-    return moves.where(F.col("has_next")).groupBy("page", "next_page").agg(
-        _count().alias("transitions")
-    )
+    moves = consecutive_pairs(ev, ["sessionid"], ["ts", "iteminsession", "page"], "page", _hour_piece())
+    return moves.groupBy("page", "next_page").agg(_count().alias("transitions"))
 
 
 def run_page_transitions(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.relational import consecutive_pairs
 from encore.plans.activity import clean_plays
 from encore.session import read_table
 
@@ -20,9 +21,10 @@ def transition_edges(listens: DataFrame) -> DataFrame:
     plays = clean_plays(listens).where(
         F.col("artist").isNotNull() & F.col("ts").isNotNull() & F.col("sessionid").isNotNull()
     ).select("sessionid", "ts", "iteminsession", F.trim("artist").alias("artist"))
-    w = Window.partitionBy("sessionid").orderBy("ts", "iteminsession")
-    steps = plays.select(F.col("artist").alias("src"), F.lead("artist").over(w).alias("dst"))
-    steps = steps.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+    hour = F.floor(F.col("ts") / F.lit(3_600_000))
+    pairs = consecutive_pairs(plays, ["sessionid"], ["ts", "iteminsession"], "artist", hour)
+    steps = pairs.select(F.col("artist").alias("src"), F.col("next_artist").alias("dst"))
+    steps = steps.where(F.col("src") != F.col("dst"))
     return steps.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 

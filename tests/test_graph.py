@@ -35,3 +35,19 @@ def test_scores_of_a_small_graph(spark):
     assert abs(got["a"] - got["b"]) < 1e-12
     assert abs(sum(got.values()) - 1.0) < 1e-12
     assert abs(got["c"] - (0.15 / 3 + 0.85 * got["c"] / 3)) < 1e-12
+
+
+def test_consecutive_pairs_split_by_piece_equal_one_walk(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from encore.operators.relational import consecutive_pairs
+
+    # Made-up sequences: two keys, ties on the order column, pieces of width 3.
+    rows = [("k", t, v) for t, v in [(1, "a"), (2, "b"), (2, "a"), (3, "c"), (7, "c"), (9, "d"), (10, "a")]]
+    rows += [("j", 4, "x"), ("j", 5, "y")]
+    df = spark.createDataFrame(rows, "k string, t int, v string")
+    split = consecutive_pairs(df, ["k"], ["t"], "v", F.floor(F.col("t") / 3))
+    w = Window.partitionBy("k").orderBy("t", "v")
+    whole = df.select("k", "v", F.lead("v").over(w).alias("next_v")).where(F.col("next_v").isNotNull())
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
