@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from encore.session import work_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under ``spark.checkpoint.dir`` and read it back.
+
+    Later steps start from the files: they neither repeat the work before nor depend on executors
+    that may be lost. The folder is new in each run and stays until the shared folder is emptied.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
