@@ -3,14 +3,14 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a threshold. Shingles
 are 64-bit hashes, so their order is random with respect to the texts. That order gives the tiles:
 two linked sets share one of the `SKETCH` smallest hashes of each, unless the first `SKETCH` hashes of
-their union all lie outside the intersection, which at similarity 0.8 happens once in 0.2 ** -24 links
-(6e16). Inside a tile a pair is first held against what bounds its overlap from above: the sizes, then
+their union all lie outside the intersection, which at similarity 0.8 happens once in 0.2 ** -16 links
+(1.5e11). Inside a tile a pair is first held against what bounds its overlap from above: the sizes, then
 a signature of parity bits, in which each differing bit proves one shingle that only one side has.
 Only pairs that pass meet in an exact intersection of their sorted arrays.
 
 Large groups of near copies would give a number of pairs that grows with their square. So a first pass
-takes each set's closest partner only and verifies that; a second pass takes all remaining pairs
-whose sides are not yet connected. No link can be lost: a pair is left out only when it is already
+takes one partner for each set, the closest of those before it, and verifies that; a second pass takes all
+remaining pairs whose sides are not yet connected, each in the tile of the least key that both share. No link can be lost: a pair is left out only when it is already
 connected or its bound rules it out.
 """
 
@@ -28,7 +28,7 @@ from encore.llm.ragged import mixed, shingles_of, slices, words_of
 from encore.llm.stored import stored
 
 #: Smallest shingle hashes under which a set is filed.
-SKETCH = 24
+SKETCH = 16
 #: Parity bits of a set's signature.
 BITS = 512
 #: Sets of one key in a block; a key with more is compared block by block.
@@ -111,8 +111,29 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(kept)
 
 
+def _padded(sketches: pa.ListArray) -> np.ndarray:
+    """Sketches as rows of `SKETCH` keys; a short one repeats its first."""
+    sizes = sketches.value_lengths().to_numpy()
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(SKETCH)
+    return sketches.flatten().to_numpy()[first[:, None] + np.where(place < sizes[:, None], place, 0)]
+
+
+def _least_shared(sketch: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least key that the sketches of rows a and b share."""
+    out = np.zeros(len(a), dtype=np.int64)
+    for at in range(0, len(a), 1 << 14):
+        x, y = sketch[a[at : at + (1 << 14)]], sketch[b[at : at + (1 << 14)]]
+        shared = (x[:, :, None] == y[:, None, :]).any(axis=2)
+        out[at : at + len(x)] = np.where(shared, x, np.iinfo(np.int64).max).min(axis=1)
+    return out
+
+
 def _comparer(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of a tile that may reach the threshold: each set's closest partner, or all whose labels differ.
+    """Pairs of a tile that may reach the threshold.
+
+    With `closest`, each set's closest partner among lower nodes and among higher ones, as `node`, `partner`, `apart`
+    and `higher`; otherwise all pairs `a`, `b` whose labels differ and whose least shared key made this tile.
 
     Rows come sorted by tile and size, so row i meets row i + 1, then i + 2, and so on, for all rows
     at once; a row leaves when its tile ends or the next size is out of its reach."""
@@ -124,8 +145,11 @@ def _comparer(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]
             )
             home, within = (table.column(c).to_numpy(zero_copy_only=False) for c in ("home", "within"))
             bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), dtype=np.uint64).reshape(len(tile), -1)
-            nearest, partner = np.full(len(tile), BITS + 1), np.full(len(tile), -1)
+            nearest, partner = np.full((2, len(tile)), BITS + 1), np.full((2, len(tile)), -1)
             found: list[np.ndarray] = []
+            if not closest:
+                key = table.column("key").to_numpy()
+                sketch = _padded(table.column("sketch").combine_chunks())
             i, lag = np.arange(len(tile)), 0
             while len(i):
                 lag += 1
@@ -144,17 +168,19 @@ def _comparer(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]
                 a, b, apart = a[may], b[may], apart[may]
                 if closest:
                     for x, y in ((a, b), (b, a)):
-                        better = apart < nearest[x]
-                        nearest[x[better]], partner[x[better]] = apart[better], y[better]
+                        side = (node[y] > node[x]).astype(int)
+                        better = apart < nearest[side, x]
+                        side, x, y = side[better], x[better], y[better]
+                        nearest[side, x], partner[side, x] = apart[better], y
                 elif len(a):
-                    found.append(np.stack([node[a], node[b]]))
+                    first = _least_shared(sketch, a, b) == key[a]
+                    found.append(np.sort([node[a[first]], node[b[first]]], axis=0))
             if closest:
-                x = np.flatnonzero(partner >= 0)
-                found = [np.stack([node[x], node[partner[x]]])]
-            if found:
-                low, high = np.sort(np.concatenate(found, axis=1), axis=0)
-                pairs = np.unique(np.stack([low, high]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+                side, x = np.nonzero(partner >= 0)
+                columns = [node[x], node[partner[side, x]], nearest[side, x], side]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["node", "partner", "apart", "higher"])
+            elif found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], names=["a", "b"])
 
     return compare
 
@@ -173,7 +199,7 @@ def _verifier(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return verify
 
 
-def _tiled(filed: DataFrame) -> DataFrame:
+def _tiled(filed: DataFrame, *more: str) -> DataFrame:
     """Deal the sets of a key into tiles by size band and, for a key with many sets, by block pair.
 
     A band's sets differ in size by at most the threshold's ratio, so a set meets its own band and the one
@@ -185,11 +211,9 @@ def _tiled(filed: DataFrame) -> DataFrame:
         "guest", F.explode(F.array(F.lit(0), F.lit(1)))
     )
     tile = F.xxhash64("key", F.col("band") + F.col("guest"), F.least("block", "other"), F.greatest("block", "other"))
+    home, within = F.col("guest") == 0, F.col("block") == F.col("other")
     return (
-        dealt.select(
-            tile.alias("tile"), "node", "n_shingles", "label", "block", "bits",
-            (F.col("guest") == 0).alias("home"), (F.col("block") == F.col("other")).alias("within"),
-        )
+        dealt.select(tile.alias("tile"), "node", "n_shingles", "label", "block", "bits", home.alias("home"), within.alias("within"), *more)
         .repartition("tile")
         .sortWithinPartitions("tile", "n_shingles", "node")
     )
@@ -236,8 +260,14 @@ def similar_components(
         "shared-keys",
     )
 
+    closest = _tiled(filed.withColumn("label", F.col("node"))).mapInArrow(
+        _comparer(percent, closest=True), "node long, partner long, apart long, higher long"
+    )
     near = stored(
-        _tiled(filed.withColumn("label", F.col("node"))).mapInArrow(_comparer(percent, closest=True), "a long, b long").distinct(),
+        closest.groupBy("node")
+        .agg(F.min(F.struct("higher", "apart", "partner")).alias("best"))
+        .select(F.least("node", "best.partner").alias("a"), F.greatest("node", "best.partner").alias("b"))
+        .distinct(),
         "closest-pairs",
     )
     met = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -260,12 +290,12 @@ def similar_components(
     apart = (
         filed.join(labels, "node", "left")
         .withColumn("label", F.coalesce("label", "node"))
-        .join(met, "node", "left_semi")
+        .join(sets.join(met, "node").select("node", "sketch"), "node")
         .withColumn("least", F.min("label").over(Window.partitionBy("key")))
         .withColumn("greatest", F.max("label").over(Window.partitionBy("key")))
         .where("least <> greatest")
     )
-    rest = _tiled(apart).mapInArrow(_comparer(percent, closest=False), "a long, b long").distinct()
+    rest = _tiled(apart, "key", "sketch").mapInArrow(_comparer(percent, closest=False), "a long, b long").distinct()
     labels = connected_components(links.unionByName(stored(verified(rest), "late-links")))
 
     grouped = sets.select("set_key", "node", F.col("least").alias("id")).join(labels, "node", "left").withColumn(
@@ -287,11 +317,11 @@ def one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_colu
     """
     found = similar_components(documents, id_column, text_column, **rules)
     kept = found.where("n_shingles = 0 or id <=> component").select("id", "text_key", "n_shingles").distinct()
-    keyed = documents.withColumn("_key", F.xxhash64(text_column))
-    chosen = keyed.join(kept, keyed[id_column].eqNullSafe(kept["id"]) & (keyed["_key"] == kept["text_key"]))
-    order = Window.partitionBy("id", "text_key").orderBy(F.lit(0))
-    return (
-        chosen.withColumn("_nth", F.row_number().over(order))
-        .where("_nth = 1 or n_shingles = 0")
-        .select(*(keyed[c] for c in documents.columns))
+    rows = documents.select(
+        F.struct(*(documents[c] for c in documents.columns)).alias("row"),
+        documents[id_column].alias("row_id"),
+        F.xxhash64(documents[text_column]).alias("row_key"),
     )
+    chosen = rows.join(kept, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_key") == F.col("text_key")))
+    order = Window.partitionBy("row_id", "row_key").orderBy(F.lit(0))
+    return chosen.withColumn("nth", F.row_number().over(order)).where("nth = 1 or n_shingles = 0").select("row.*")
