@@ -108,7 +108,6 @@ def mixed_documents(documents: DataFrame, size: Column, id_column: str = "doc_id
     """
     plan = mix_plan(documents, size, id_column=id_column, **rules).where("repeats > 0")
     times = plan.groupBy("id").agg(F.max("repeats").alias("repeats"))
-    copies = F.explode(F.sequence(F.lit(1), times["repeats"]))
-    return documents.join(times, documents[id_column].eqNullSafe(times["id"])).select(
-        *(documents[c] for c in documents.columns), copies.alias("_copy")
-    ).drop("_copy")
+    rows = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row"), documents[id_column].alias("row_id"))
+    chosen = rows.join(times, F.col("row_id").eqNullSafe(F.col("id")))
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")

@@ -158,7 +158,7 @@ def fit_quality(
 
     id_type = documents.schema[id_column].dataType.simpleString()
     rows = (
-        texts.join(chosen, "id")
+        texts.join(F.broadcast(chosen), "id")
         .select("id", "text", "length", "label")
         .mapInArrow(describe, f"id {id_type}, label double, ids array<int>, values array<float>")
         .toArrow()

@@ -161,7 +161,7 @@ def learn_rules(
         .orderBy(F.xxhash64("id"), "id", "bad")
         .limit(sample)
     )
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(chosen, "id")
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
     measures = F.array(*(F.expr(f"double({m})") for m in MEASURES.values()))
     labelled = stored(
         with_statistics(texts).select("bad", measures.alias("m"), (F.pmod(F.xxhash64("id"), F.lit(3)) == 0).alias("held")),
