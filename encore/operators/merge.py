@@ -77,17 +77,18 @@ def keep_latest_batch(
     ``replace_by_key``.  Without ``null_safe`` a row with a NULL key part never
     matches another, so every such row survives.  The NULL-key rows are spread
     over partitions by a hash of the whole row instead of all landing in the
-    one partition of the NULL key.
+    one partition of the NULL key.  Rows whose batch is unknown (NULL) count as
+    older than every dated row of their key, and stay where there is none.
     """
     if null_safe:
         # NULL is a key value here, so one NULL key may be hot: aggregate the
         # latest batch per key (partial aggregation before the shuffle), then
         # semi-join; adaptive execution splits a skewed side of the semi join.
         latest = df.groupBy(*keys).agg(F.max(batch).alias("__latest"))
-        cond = _key_condition(df, latest, keys, True) & (df[batch] == latest["__latest"])
+        cond = _key_condition(df, latest, keys, True) & df[batch].eqNullSafe(latest["__latest"])
         return df.join(latest, cond, "left_semi")
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     spread = F.when(has_null, F.xxhash64(*df.columns)).otherwise(F.lit(0))
     latest = F.max(batch).over(Window.partitionBy(*keys, spread))
     marked = df.withColumn("__latest", latest)
-    return marked.where(has_null | (F.col(batch) == F.col("__latest"))).drop("__latest")
+    return marked.where(has_null | (F.col(batch).eqNullSafe(F.col("__latest")))).drop("__latest")

@@ -53,7 +53,8 @@ def random_walk_scores(
     aggregate, written as a reliable checkpoint so the plan never grows with
     the iteration count; the mass of nodes without out-edges is one scalar per
     iteration.  Iteration stops once the total change over ``check_every``
-    iterations falls below ``tolerance``.
+    iterations falls below ``tolerance``; scores that have not settled after
+    ``max_iterations`` raise instead of passing as a result.
     """
     spark = nodes.sparkSession
     n = nodes.count()
@@ -80,8 +81,8 @@ def random_walk_scores(
             ).first()[0]
             last_check = scores
             if change is not None and change < tolerance:
-                break
-    return scores.select("artist", "score")
+                return scores.select("artist", "score")
+    raise RuntimeError(f"scores still change after {max_iterations} iterations")
 
 
 def artist_rank(listens: DataFrame) -> DataFrame:

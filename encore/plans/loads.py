@@ -355,34 +355,12 @@ def run_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- caller SQL
 
-# A fact load written as SQL; table names are parameters bound to DataFrames.
-FACT_SELECT_SQL = """
-SELECT DISTINCT
-    e.ts AS unix_ts,
-    e.sessionid AS session_id,
-    a.artist_id,
-    s.song_id,
-    CAST(nullif(trim(e.userid), '') AS INT) AS user_id,
-    e.level,
-    e.location AS user_location,
-    e.useragent AS user_agent,
-    substring(e.auth, 1, 25) AS user_logged,
-    timestampadd(SECOND, floor(e.ts / 1000), TIMESTAMP_NTZ'1970-01-01 00:00:00') AS creation_timestamp
-FROM {events} e
-LEFT JOIN (
-    SELECT artist_name, artist_id FROM (
-        SELECT artist_name, artist_id, row_number() OVER (PARTITION BY artist_name
-            ORDER BY artist_latitude DESC NULLS FIRST, artist_longitude DESC NULLS FIRST,
-                     artist_location ASC NULLS LAST, artist_id ASC NULLS LAST) AS rn
-        FROM {artists}) WHERE rn = 1
-) a ON e.artist = a.artist_name
-LEFT JOIN (
-    SELECT song_title, song_id FROM (
-        SELECT song_title, song_id, row_number() OVER (PARTITION BY song_title
-            ORDER BY song_year DESC NULLS FIRST, song_id ASC NULLS LAST) AS rn
-        FROM {songs}) WHERE rn = 1
-) s ON trim(e.song) = s.song_title
-WHERE e.page = 'NextSong'
+# Plays of each song in each month; table names are parameters bound to DataFrames.
+SONG_MONTHS_SQL = """
+SELECT trim(song) AS song, date_format(timestampadd(DAY, floor(ts / 86400000), TIMESTAMP_NTZ'1970-01-01 00:00:00'), 'yyyy-MM') AS month, count(*) AS plays
+FROM {events}
+WHERE page = 'NextSong' AND song IS NOT NULL AND ts IS NOT NULL
+GROUP BY ALL
 """
 
 
@@ -398,12 +376,9 @@ def sql_load(spark: SparkSession, select: str, tables: dict[str, DataFrame], tar
 
 
 def run_sql_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact loaded from SQL text: the first half of the month, then the rest merged by key."""
-    catalog = read_table(spark, folder, "song_catalog")
+    """Plays per song and month from SQL text: the first half of the month, then the month whole, merged by key."""
     listens = read_table(spark, folder, "listens")
-    dims = {"artists": artist_rows(catalog), "songs": song_rows(catalog)}
-    first = events_of_days(listens, FIRST_DAY, "2018-11-15").drop("batch_date")
-    second = events_of_days(listens, "2018-11-16", LAST_DAY).drop("batch_date")
-    empty = spark.createDataFrame([], SONGPLAYS_SCHEMA)
-    after_first = sql_load(spark, FACT_SELECT_SQL, {"events": first, **dims}, empty, SONGPLAYS_KEY)
-    return sql_load(spark, FACT_SELECT_SQL, {"events": second, **dims}, after_first, SONGPLAYS_KEY)
+    target = spark.createDataFrame([], "song string, month string, plays bigint")
+    for last in ("2018-11-15", LAST_DAY):
+        target = sql_load(spark, SONG_MONTHS_SQL, {"events": events_of_days(listens, FIRST_DAY, last)}, target, ["song", "month"])
+    return target

@@ -29,16 +29,12 @@ def test_odd_rows_match_sql(spark, odd, name):
     assert_same(CASES[name](spark, odd), odd, statement_sql(name))
 
 
-def test_sql_load_equals_two_batch_backfill(spark, sf001):
-    from pyspark.sql import functions as F
-
-    got = loads.run_sql_load(spark, sf001)
-    listens = spark.read.parquet(f"{sf001}/listens.parquet")
-    catalog = spark.read.parquet(f"{sf001}/song_catalog.parquet")
-    dated = loads.events_of_days(listens, "2018-11-01", "2018-11-30")
-    halves = dated.withColumn("batch_date", F.when(F.col("batch_date") <= F.lit("2018-11-15").cast("date"), 1).otherwise(2))
-    want = loads.backfill_fact(halves, catalog)
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+def test_sql_load_counts_plays_per_song_and_month(spark, sf001):
+    statement = """
+        SELECT trim(song, ' ') AS song, strftime(make_timestamp(ts * 1000), '%Y-%m') AS month, count(*) AS plays
+        FROM listens WHERE page = 'NextSong' AND song IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
+    """
+    assert_same(loads.run_sql_load(spark, sf001), sf001, statement)
 
 
 def test_quality_gate_raises_after_reporting_every_rule(spark, sf0001):

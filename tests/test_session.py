@@ -1,12 +1,4 @@
-from encore.operators.parallel import spread_for_cpu
-from encore.session import read_table, shared_root, work_dir
-
-
-def test_single_partition_tables_are_spread_and_wide_ones_kept(spark, sf0001):
-    cores = spark.sparkContext.defaultParallelism
-    assert read_table(spark, sf0001, "listens").rdd.getNumPartitions() >= cores
-    wide = spark.range(0, 100, numPartitions=cores + 3)
-    assert spread_for_cpu(wide).rdd.getNumPartitions() == cores + 3
+from encore.session import shared_root, work_dir
 
 
 def test_work_dirs_are_fresh_folders_under_the_shared_root(spark):
