@@ -10,8 +10,8 @@ Only pairs that pass meet in an exact intersection of their sorted arrays.
 
 Large groups of near copies would give a number of pairs that grows with their square. So a first pass
 takes one partner for each set, the closest of those before it, and verifies that; a second pass takes all
-remaining pairs whose sides are not yet connected, each in the tile of the least key that both share. No link
-can be lost: a pair is left out only when it is already connected or its bound rules it out.
+remaining pairs whose sides are not yet connected, each in the tile of the least key that both share. No link can be lost: a pair is left out only when it is already
+connected or its bound rules it out.
 """
 
 from __future__ import annotations
@@ -253,10 +253,12 @@ def similar_components(
         "sets",
     )
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9)
-    # Counted apart and joined, so that the sets of a frequent key never meet in one task.
-    keys = sets.select(F.explode("sketch").alias("key"), "node", "n_shingles", "bits", band.alias("band"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
-    filed = stored(keys.join(shared, "key"), "shared-keys")
+    filed = stored(
+        sets.select(F.explode("sketch").alias("key"), "node", "n_shingles", "bits", band.alias("band"))
+        .withColumn("sets", F.count("*").over(Window.partitionBy("key")))
+        .where("sets > 1"),
+        "shared-keys",
+    )
 
     closest = _tiled(filed.withColumn("label", F.col("node"))).mapInArrow(
         _comparer(percent, closest=True), "node long, partner long, apart long, higher long"
@@ -285,9 +287,14 @@ def similar_components(
 
     links = stored(verified(near), "links")
     labels = connected_components(links)
-    labelled = filed.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).join(met, "node")
-    divided = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("greatest")).where("least <> greatest")
-    apart = labelled.join(divided.select("key"), "key").join(sets.select("node", "sketch"), "node")
+    apart = (
+        filed.join(labels, "node", "left")
+        .withColumn("label", F.coalesce("label", "node"))
+        .join(sets.join(met, "node").select("node", "sketch"), "node")
+        .withColumn("least", F.min("label").over(Window.partitionBy("key")))
+        .withColumn("greatest", F.max("label").over(Window.partitionBy("key")))
+        .where("least <> greatest")
+    )
     rest = _tiled(apart, "key", "sketch").mapInArrow(_comparer(percent, closest=False), "a long, b long").distinct()
     labels = connected_components(links.unionByName(stored(verified(rest), "late-links")))
 
