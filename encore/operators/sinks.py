@@ -124,9 +124,9 @@ class SegmentLog:
         """One more than the greatest committed segment id (1 for an empty log)."""
         return max(self.committed(), default=0) + 1
 
-    def read(self, schema: StructType) -> DataFrame:
-        """All committed segments (an empty table of ``schema`` when there are none)."""
-        paths = sorted(set(self.committed().values()))
+    def read(self, schema: StructType, after: int | None = None) -> DataFrame:
+        """All committed segments, or only those numbered above ``after`` (an empty table of ``schema`` when there are none)."""
+        paths = sorted({path for segment, path in self.committed().items() if after is None or segment > after})
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -114,31 +114,34 @@ def stored_fact(warehouse: Warehouse) -> DataFrame:
     carries are replaced by that load's rows.
     """
     through = _compacted_through(warehouse)
-    log = warehouse.log("songplays").read(FACT_LOG_SCHEMA).where(F.col("load_seq") > F.lit(through))
+    log = warehouse.log("songplays").read(FACT_LOG_SCHEMA, after=through)
     tail = keep_latest_batch(log, SONGPLAYS_KEY, "load_seq").drop("load_seq")
     if through == 0:
         return tail
-    base = warehouse.read("songplays_base", SONGPLAYS_SCHEMA)
+    base = warehouse.read(_base_name(through), SONGPLAYS_SCHEMA)
     return replace_by_key(base, tail, SONGPLAYS_KEY)
 
 
+def _base_name(through: int) -> str:
+    return f"songplays_base_{through:012d}"
+
+
 def compact_fact(warehouse: Warehouse) -> int:
-    """Fold every committed load of the fact into a new base snapshot; returns the last load folded.
+    """Fold every committed load of the fact into a new base table; returns the last load folded.
 
-    Readers keep reading the previous base and log until the new base and its
-    bound are both committed; the log itself is left untouched.
+    A base is named after the last load in it, so recording that number is the
+    one step that switches readers over: a compaction that stops before it
+    leaves them on the previous base.  The log itself is left untouched.
     """
     through = max(warehouse.log("songplays").committed(), default=0)
     before = _compacted_through(warehouse)
     if through <= before:
         return through
-    newer = warehouse.log("songplays").read(FACT_LOG_SCHEMA).where(
-        (F.col("load_seq") > F.lit(before)) & (F.col("load_seq") <= F.lit(through))
-    )
+    newer = warehouse.log("songplays").read(FACT_LOG_SCHEMA, after=before).where(F.col("load_seq") <= F.lit(through))
     latest = keep_latest_batch(newer, SONGPLAYS_KEY, "load_seq").drop("load_seq")
-    base = warehouse.read("songplays_base", SONGPLAYS_SCHEMA) if before else None
+    base = warehouse.read(_base_name(before), SONGPLAYS_SCHEMA) if before else None
     folded = latest if base is None else replace_by_key(base, latest, SONGPLAYS_KEY)
-    warehouse.replace("songplays_base", folded)
+    warehouse.replace(_base_name(through), folded)
     warehouse.replace("songplays_compacted", warehouse.spark.createDataFrame([(through,)], COMPACTED_SCHEMA))
     return through
 
@@ -277,10 +280,30 @@ def backfill(events: DataFrame, catalog: DataFrame, users: DataFrame) -> dict[st
     }
 
 
+def load_range(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> None:
+    """Load every batch date of ``events`` into the stored star schema in one pass.
+
+    Leaves what loading the dates one after another would leave in all five
+    tables.  The fact looks its ids up in the dimensions just written.
+    """
+    wh = warehouse
+    wh.replace("users", backfill_users(wh.read("users", USERS_SCHEMA), events))
+    wh.replace("songs", load_songs(wh.read("songs", SONGS_SCHEMA), catalog))
+    wh.replace("artists", load_artists(wh.read("artists", ARTISTS_SCHEMA), catalog))
+    times, fact = wh.log("times"), wh.log("songplays")
+    times.append(new_time_rows(stored_times(wh), events), times.next_segment())
+    seq = fact.next_segment()
+    daily = fact_rows(events, wh.read("artists"), wh.read("songs"), carry=("batch_date",))
+    rows = keep_latest_batch(daily, SONGPLAYS_KEY, "batch_date").drop("batch_date")
+    fact.append(rows.withColumn("load_seq", F.lit(seq).cast("bigint")), seq)
+
+
 def run_backfill_range(spark: SparkSession, folder: str, first=FIRST_DAY, last=LAST_DAY) -> DataFrame:
-    """The fact after loading the daily files from ``first`` to ``last`` in order."""
-    events = events_of_days(read_table(spark, folder, "listens"), first, last)
-    return backfill_fact(events, read_table(spark, folder, "song_catalog"))
+    """The stored fact after loading the daily files from ``first`` to ``last`` into all five tables."""
+    warehouse = Warehouse(spark, work_dir(spark, "backfill"))
+    warehouse.replace("users", known_users(read_table(spark, folder, "known_users")))
+    load_range(warehouse, events_of_days(read_table(spark, folder, "listens"), first, last), read_table(spark, folder, "song_catalog"))
+    return stored_fact(warehouse)
 
 
 def run_backfill_users(spark: SparkSession, folder: str, first=FIRST_DAY, last=LAST_DAY) -> DataFrame:
@@ -299,9 +322,11 @@ def run_replay_day(spark: SparkSession, folder: str, day="2018-11-10", first=FIR
     return load_users(after_range, events_of_day(listens, day))
 
 
-def run_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Users rebuilt from the staged activity alone: the target is emptied first."""
-    return load_users(spark.createDataFrame([], USERS_SCHEMA), read_table(spark, folder, "listens"))
+def run_full_refresh(spark: SparkSession, folder: str, table: str = "users") -> DataFrame:
+    """One dimension (users, songs, artists or times) rebuilt from the staged data alone: the target is emptied first."""
+    if table not in STAR_TABLES or table == "songplays":
+        raise ValueError(f"{table} is not a dimension")
+    return build_star(read_table(spark, folder, "listens"), read_table(spark, folder, "song_catalog"))[table]
 
 
 def run_null_safe_replace(spark: SparkSession, folder: str, first=FIRST_DAY, last=LAST_DAY) -> DataFrame:

@@ -34,7 +34,8 @@ from encore.functions import (
 )
 from encore.operators.merge import replace_by_key
 from encore.operators.relational import best_row_per_key, lookup_best
-from encore.session import read_table
+from encore.operators.sinks import Warehouse
+from encore.session import read_table, work_dir
 
 SONGPLAYS_SCHEMA = StructType([
     StructField("unix_ts", LongType()),
@@ -326,9 +327,11 @@ def build_star(events: DataFrame, catalog: DataFrame, users: DataFrame | None =
 
 
 def run_dim_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Users after loading all staged activity over the known users."""
-    users = known_users(read_table(spark, folder, "known_users"))
-    return load_users(users, read_table(spark, folder, "listens"))
+    """The stored users table after all staged activity has replaced the known users in it."""
+    warehouse = Warehouse(spark, work_dir(spark, "users"))
+    warehouse.replace("users", known_users(read_table(spark, folder, "known_users")))
+    warehouse.replace("users", load_users(warehouse.read("users"), read_table(spark, folder, "listens")))
+    return warehouse.read("users")
 
 
 def run_dim_songs(spark: SparkSession, folder: str) -> DataFrame:

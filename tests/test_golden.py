@@ -148,3 +148,46 @@ def test_compaction_keeps_the_fact_and_later_loads_apply_on_top(loaded):
     assert _fact(wh) == sorted([ROW1, ROW2, ROW3, ROW5], key=repr)
     loads.load_day(wh, day2, catalog)
     assert _fact(wh) == sorted([ROW1, ROW2, ROW4, ROW5], key=repr)
+
+
+def test_compaction_that_stops_half_way_changes_nothing(loaded, monkeypatch):
+    wh, _, _, day2, catalog = loaded
+
+    def fact():
+        return sorted(map(tuple, loads.stored_fact(wh).collect()), key=_key)
+
+    loads.compact_fact(wh)
+    loads.load_day(wh, day2.withColumn("sessionid", F.lit(None).cast("bigint")), catalog)
+    before, replace = fact(), Warehouse.replace
+
+    def stopping(self, name, df):
+        if name == "songplays_compacted":
+            raise RuntimeError("stopped before the switch")
+        return replace(self, name, df)
+
+    monkeypatch.setattr(Warehouse, "replace", stopping)
+    with pytest.raises(RuntimeError):
+        loads.compact_fact(wh)
+    assert fact() == before
+    monkeypatch.undo()
+    assert loads.compact_fact(wh) == 3 and fact() == before
+
+
+def test_range_load_leaves_all_tables_as_daily_loads_do(loaded, spark):
+    wh, *_ = loaded
+    at_once = Warehouse(spark, work_dir(spark, "golden-range"))
+    loads.load_range(at_once, loads.with_batch_date(_events(spark)), _catalog(spark))
+    want, got = loads.stored_star(wh), loads.stored_star(at_once)
+    for name in loads.STAR_TABLES:
+        assert sorted(map(tuple, got[name].collect()), key=_key) == sorted(map(tuple, want[name].collect()), key=_key), name
+
+
+def test_failed_rule_raises_and_leaves_the_load_readable(loaded, spark):
+    wh, _, day1, _, catalog = loaded
+    rules = spark.createDataFrame(
+        [(1, "s", "users", "COUNT_OF_RECORDS", 1000)],
+        "rule_id bigint, schema_name string, table_name string, quality_rule string, min_count bigint",
+    )
+    with pytest.raises(loads.QualityCheckFailed):
+        loads.load_day(wh, day1, catalog, rules)
+    assert _fact(wh) == sorted([ROW1, ROW2, ROW3, ROW5], key=repr)

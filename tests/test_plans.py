@@ -4,13 +4,26 @@ no unpartitioned window except over a bounded top-k."""
 import pytest
 
 from encore.plans import activity, approx, catalog, loads, staging, star
+from encore.session import read_table
+
+
+def _users(spark, folder):
+    """The query behind the stored users table."""
+    return star.load_users(star.known_users(read_table(spark, folder, "known_users")), read_table(spark, folder, "listens"))
+
+
+def _range_fact(spark, folder):
+    """The query behind the stored fact of a range."""
+    events = loads.with_batch_date(read_table(spark, folder, "listens"))
+    return loads.backfill_fact(events, read_table(spark, folder, "song_catalog"))
+
 
 JOBS = {
     "fact_songplays": star.run_fact_songplays,
-    "dim_users": star.run_dim_users,
+    "dim_users": _users,
     "dim_artists": star.run_dim_artists,
     "dim_times": star.run_dim_times,
-    "backfill_range": loads.run_backfill_range,
+    "backfill_range": _range_fact,
     "backfill_users": loads.run_backfill_users,
     "null_safe_replace": loads.run_null_safe_replace,
     "load_row_count": loads.run_load_row_count,
