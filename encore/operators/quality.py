@@ -8,12 +8,17 @@ when any rule failed, after all of them have been evaluated.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # The only rule type the loads define: the target must hold more than min_count rows.
 COUNT_OF_RECORDS = "COUNT_OF_RECORDS"
 
@@ -23,7 +28,7 @@ class QualityCheckFailed(RuntimeError):
 
     def __init__(self, failed: list[dict]):
         self.failed = failed
-        names = ", ".join(f"{r['rule_id']}:{r['table_name']}" for r in failed)
+        names = ", ".join(":".join(str(r[k]) for k in ("rule_id", "table_name") if k in r) for r in failed)
         super().__init__(f"{len(failed)} quality rule(s) failed: {names}")
 
 
@@ -64,6 +69,39 @@ def quality_report(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
     )
 
 
+@dataclass(frozen=True)
+class SqlRule:
+    """A query whose first cell must be greater than ``min_count``."""
+
+    rule_id: int
+    query: str
+    min_count: int
+
+
+def sql_rule_report(session: SparkSession, rules: Iterable[SqlRule]) -> DataFrame:
+    """Run every rule's query over the views of ``session``; one row per rule with ``result`` and ``status``.
+
+    ``result`` is the first cell as a whole number, or NULL where the query has no row, gives no number or names
+    something unknown (which is logged). NULL and a result equal to the minimum fail.
+    """
+
+    def first_cell(rule: SqlRule) -> int | None:
+        try:
+            answer = session.sql(rule.query)
+        except AnalysisException as error:
+            log.error("rule %s cannot run: %s", rule.rule_id, error)
+            return None
+        row = answer.toDF(*(f"c{k}" for k in range(len(answer.columns)))).select(F.col("c0").try_cast("bigint")).first()
+        return row and row[0]
+
+    rows = []
+    for rule in rules:
+        result = first_cell(rule)
+        passed = result is not None and result > rule.min_count
+        rows.append((rule.rule_id, rule.min_count, result, "passed" if passed else "failed"))
+    return session.createDataFrame(rows, "rule_id bigint, min_count bigint, result bigint, status string")
+
+
 def enforce(report: DataFrame) -> list[dict]:
     """Collect the report (one row per rule) and raise if any rule failed."""
     rows = [r.asDict() for r in report.collect()]

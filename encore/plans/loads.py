@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StructType
 
 from encore.functions import batch_date, user_id
 from encore.operators.merge import keep_latest_batch, replace_by_key
-from encore.operators.quality import QualityCheckFailed, enforce, quality_report
+from encore.operators.quality import QualityCheckFailed, SqlRule, enforce, quality_report, sql_rule_report
 from encore.operators.relational import best_row_per_key
 from encore.operators.sinks import Warehouse
 from encore.plans.star import (
@@ -378,6 +378,41 @@ def run_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality_report(read_table(spark, folder, "quality_rules"), tables)
 
 
+#: The fact is not empty and has artists, times are recent, the first user is known, every play has its time row.
+SQL_RULES = (
+    SqlRule(1, "SELECT COUNT(*) FROM songplays", 0),
+    SqlRule(2, "SELECT COUNT(DISTINCT artist_id) FROM songplays", 0),
+    SqlRule(3, "SELECT MIN(year_col) FROM times", 2017),
+    SqlRule(4, "SELECT user_id FROM users WHERE user_id = 1", 0),
+    SqlRule(5, "SELECT 1 - COUNT(*) FROM songplays WHERE NOT EXISTS (SELECT 1 FROM times WHERE time_id = unix_ts)", 0),
+)
+
+
+def check_with_sql(warehouse: Warehouse, rules: tuple[SqlRule, ...] = SQL_RULES, report: str = "sql_quality_report") -> None:
+    """Run the rules' queries on the stored star schema, store the report, then raise if any rule failed.
+
+    The queries name the tables plainly. Their views live in a session of their own and leave the caller's alone.
+    """
+    session = warehouse.spark.newSession()
+    for name in STAR_TABLES:
+        Warehouse(session, warehouse.root).read(name).createOrReplaceTempView(name)
+    warehouse.replace(report, sql_rule_report(session, rules))
+    enforce(warehouse.read(report))
+
+
+def run_sql_quality_rules(spark: SparkSession, folder: str, rules: tuple[SqlRule, ...] = SQL_RULES) -> DataFrame:
+    """The report of rules that carry their own query, over a one-batch load of all staged data."""
+    warehouse = Warehouse(spark, work_dir(spark, "sql-quality"))
+    users, listens, catalog = (read_table(spark, folder, t) for t in ("known_users", "listens", "song_catalog"))
+    for name, table in build_star(listens, catalog, users).items():
+        warehouse.replace(name, table)
+    try:
+        check_with_sql(warehouse, rules)
+    except QualityCheckFailed as failed:
+        log.error("%s", failed)
+    return warehouse.read("sql_quality_report")
+
+
 # ---------------------------------------------------------------- caller SQL
 
 # Plays of each song in each month; table names are parameters bound to DataFrames.

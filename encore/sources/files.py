@@ -47,6 +47,14 @@ def read_days(spark: SparkSession, root: str, first: dt.date, last: dt.date) ->
     return read_log_lines(spark, [daily_log_path(root, d) for d in days])
 
 
+def read_path_file(spark: SparkSession, path: str) -> list[str]:
+    """The expressions of a path file, ``{"jsonpaths": ["$.key", ...]}``, in order."""
+    row = spark.read.schema("jsonpaths array<string>").json(path, multiLine=True).first()
+    if row is None or not row["jsonpaths"]:
+        raise ValueError(f"{path} lists no JSON paths")
+    return row["jsonpaths"]
+
+
 def read_catalog_files(spark: SparkSession, prefix: str) -> DataFrame:
     """Every file below ``prefix`` at any depth, one row per file (file_path, body).
 

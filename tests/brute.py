@@ -51,7 +51,7 @@ def fits(value, kind: str) -> bool:
     if kind == "number":
         return isinstance(value, (int, float))
     if isinstance(value, float):
-        if not value.is_integer():
+        if kind == "integer" or not value.is_integer():
             return False
         value = int(value)
     if not isinstance(value, int):
