@@ -4,7 +4,8 @@ The test items form a BM25 inverted index; every stretch of every document is a
 bar is a share of the score that it gives itself. As in block-max WAND, work stops where an upper bound stays
 below the bar: first the best scores that a passage's terms can reach anywhere, then those in each block of
 items, and only the items of the remaining blocks are scored. What passes is verified on the text itself:
-word trigrams of the item's question and of its answer must both occur in the document.
+word trigrams of the item's question and of its answer must both occur in the document. A part of one or two
+words has no trigram; it must occur whole, and near the other part, because a short answer alone is in many texts.
 """
 
 from __future__ import annotations
@@ -44,6 +45,24 @@ class Leak:
     answer_overlap: float
 
 
+def _parts(texts: list[str | None]) -> list[tuple[int, np.ndarray]]:
+    """For each text the length of its shingles, which is `GRAM` or all words that it has, and their hashes."""
+    words = words_of(pa.array(texts, pa.string()), fold_case=True, drop_marks=True)
+    sizes = np.minimum(np.diff(words.bounds), GRAM)
+    tables = {size: shingles_of(words, size) for size in np.unique(sizes[sizes > 0]).tolist()}
+    none = np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+    found = []
+    for i, size in enumerate(sizes.tolist()):
+        hashes, at = tables.get(size, none)
+        found.append((size, np.unique(hashes[at[i] : at[i + 1]])))
+    return found
+
+
+def _near(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether a place of one ascending list lies within `HALF` words of one of the other."""
+    return bool((np.searchsorted(b, a + HALF, side="right") > np.searchsorted(b, a - HALF)).any())
+
+
 class Postings:
     """For each term the columns (items, or blocks of items) that hold it, with a weight."""
 
@@ -67,11 +86,8 @@ class ItemIndex:
     """Inverted index over items given as questions and answers; entries are item stretches of `HALF` words at most."""
 
     def __init__(self, questions: list[str | None], answers: list[str | None]):
-        whole = words_of(pa.array([f"{q or ''} {a or ''}" for q, a in zip(questions, answers)], pa.string()), True)
-        self.grams = [
-            [np.unique(g[a:b]) for a, b in zip(at[:-1], at[1:])]
-            for g, at in (shingles_of(words_of(pa.array(t, pa.string()), True), GRAM) for t in (questions, answers))
-        ]
+        whole = words_of(pa.array([f"{q or ''} {a or ''}" for q, a in zip(questions, answers)], pa.string()), True, True)
+        self.parts = list(zip(_parts(questions), _parts(answers)))
         entries, owners = [], []
         for item, (a, b) in enumerate(zip(whole.bounds[:-1], whole.bounds[1:])):
             pieces = np.array_split(whole.hashes[a:b], max(1, -(-int(b - a) // HALF)))
@@ -105,7 +121,7 @@ class ItemIndex:
         """Items quoted in the texts, with the text's row, the best passage score and both overlaps."""
         if not len(self.terms):
             return []
-        words = words_of(texts, fold_case=True)
+        words = words_of(texts, fold_case=True, drop_marks=True)
         counts = np.diff(words.bounds)
         halves = -(-counts // HALF)
         half_text = np.repeat(np.arange(len(counts)), halves)
@@ -143,16 +159,25 @@ class ItemIndex:
                 key = (int(text[a + r]), int(self.owner[entry]))
                 best[key] = max(best.get(key, 0.0), float(score[r, entry]))
 
-        found, grams, seen = [], np.zeros(0, np.uint64), -1
-        every, at = shingles_of(words, GRAM) if best else (grams, words.bounds)
+        found = []
+        tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for (text, item), score in sorted(best.items()):
-            if text != seen:
-                grams, seen = every[at[text] : at[text + 1]], text
-            question, answer = (
-                float(np.isin(part[item], grams).mean()) if len(part[item]) else 1.0 for part in self.grams
-            )
-            if min(question, answer) >= OVERLAP:
-                found.append(Leak(text, item, score, question, answer))
+            overlaps, places = [], []
+            for size, part in self.parts[item]:
+                if not size:
+                    overlaps.append(1.0)
+                    continue
+                if size not in tables:
+                    tables[size] = shingles_of(words, size)
+                every, at = tables[size]
+                grams = every[at[text] : at[text + 1]]
+                places.append(np.flatnonzero(np.isin(grams, part)))
+                overlaps.append(len(np.unique(grams[places[-1]])) / len(part))
+            if min(overlaps) < OVERLAP:
+                continue
+            if len(places) == 2 and min(size for size, _ in self.parts[item]) < GRAM and not _near(*places):
+                continue
+            found.append(Leak(text, item, score, *overlaps))
         return found
 
 
@@ -180,8 +205,9 @@ def find_leaks(
     """List the benchmark items that each document quotes.
 
     Returns `id`, `item`, `score` (of the best passage), `question_overlap` and `answer_overlap`, one row for
-    each document and item that pass all tests. Letter case A-Z and white space do not matter. Items without
-    words are never found; a missing question or answer counts as fully present. NULL and empty texts quote
+    each document and item that pass all tests. Letter case A-Z, white space and
+    the marks around a word do not matter. Items without words are never found; a missing question or answer counts
+    as fully present, and one of one or two words must stand within `HALF` words of the other part. NULL and empty texts quote
     nothing. Repeated rows, of documents or items, are reported once each. A benchmark too large for one index
     is split into several, and the documents are read once for each.
     """

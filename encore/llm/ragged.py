@@ -22,6 +22,10 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_CODES = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
+#: Marks that open or close a quotation, a bracket or a sentence and are no part of the word beside them.
+_OPENING, _CLOSING = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_OPENING[list(b"\"'([{")] = True
+_CLOSING[list(b".,;:!?\"')]}")] = True
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -74,8 +78,17 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         first = last
 
 
-def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
-    """All words of the texts with their hashes; `fold_case` reads A-Z as a-z."""
+def _without_marks(run: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of the words without the marks around them. A word of marks alone stays whole."""
+    first = np.r_[np.flatnonzero(~_OPENING[run]), len(run)]
+    last = np.r_[-1, np.flatnonzero(~_CLOSING[run])]
+    inner_starts, inner_ends = first[np.searchsorted(first, starts)], last[np.searchsorted(last, ends) - 1] + 1
+    some = inner_starts < inner_ends
+    return np.where(some, inner_starts, starts), np.where(some, inner_ends, ends)
+
+
+def words_of(texts: pa.Array, fold_case: bool = False, drop_marks: bool = False) -> Words:
+    """All words of the texts with their hashes; `fold_case` reads A-Z as a-z, `drop_marks` reads ``"(word).`` as ``word``."""
     run, bounds = text_bytes(texts)
     if not len(run):
         none = np.zeros(0, dtype=np.int64)
@@ -88,6 +101,8 @@ def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
     opens[edges] = inside[1:-1][edges]  # a text's first word does not continue the text before
     closes[edges - 1] = inside[1:-1][edges - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    if drop_marks:
+        starts, ends = _without_marks(run, starts, ends)
 
     up, down = _powers(max(SLICE_BYTES, 1 << int(len(run)).bit_length()))
     sums = np.zeros(len(run) + 1, dtype=np.uint64)

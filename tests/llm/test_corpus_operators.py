@@ -102,6 +102,23 @@ def test_quoted_items_are_found_and_others_are_not(spark, documents):
     assert contamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_with_short_parts_are_found(spark):
+    items = [
+        (0, "Which river runs through the old town of Velm?", "Orsa"), (1, "How many gates has the wall of Velm?", "forty two"),
+        (2, "Velm's founder?", "Ada Quill"), (3, "Name the harbour where the grain ships of Velm unload", "Port of Tarn"), (4, "Motto?", None),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id long, question string, answer string")
+    far = " ".join(f"w{i}" for i in range(300))
+    texts = [f"{far} {q} {a or ''}. {far}" for _, q, a in items] + [f'{q}\n("{a}")' for _, q, a in items[:4]]
+    texts += [f"{items[0][1]} Tesk {far} Orsa", f"{items[1][1]} forty", f"{far} forty two", "Orsa"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {(r.id, r.item) for r in contamination.find_leaks(docs, benchmark).collect()}
+    assert found == {*((i, i) for i in range(5)), *((5 + i, i) for i in range(4))}
+    whole = spark.createDataFrame([(i, f"{q} {a or ''}") for i, q, a in items], "item_id long, text string")
+    found = {(r.id, r.item) for r in contamination.find_leaks(docs, contamination.with_answers(whole)).collect()}
+    assert found >= {(i, i) for i in range(5)}
+
+
 def test_targets_never_pass_the_cap():
     got = mixing.targets({"a": 10, "b": 100, None: 50}, {"a": 3, "b": 1, None: 1}, 160, 3)
     assert got == {"a": 30.0, "b": 65.0, None: 65.0}
