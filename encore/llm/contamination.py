@@ -181,10 +181,11 @@ class ItemIndex:
         return found
 
 
-def _indexes(benchmark: DataFrame, item_column: str, question_column: str, answer_column: str) -> Iterator[tuple[list, ItemIndex]]:
+def _indexes(benchmark: DataFrame, item_column: str, question_column: str, answer_column: str | None) -> Iterator[tuple[list, ItemIndex]]:
     """Indexes over all items, each of about `INDEX_BYTES` of text, so that none outgrows a task's memory."""
+    answer = F.col(answer_column) if answer_column else F.lit(None).cast("string")
     items = benchmark.select(
-        F.col(item_column).alias("item"), F.col(question_column).alias("question"), F.col(answer_column).alias("answer")
+        F.col(item_column).alias("item"), F.col(question_column).alias("question"), answer.alias("answer")
     ).where("question is not null or answer is not null")
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))).first()[0] or 0
     parts = size // INDEX_BYTES + 1
@@ -200,15 +201,16 @@ def find_leaks(
     text_column: str = "text",
     item_column: str = "item_id",
     question_column: str = "question",
-    answer_column: str = "answer",
+    answer_column: str | None = "answer",
 ) -> DataFrame:
     """List the benchmark items that each document quotes.
 
     Returns `id`, `item`, `score` (of the best passage), `question_overlap` and `answer_overlap`, one row for
-    each document and item that pass all tests. Letter case A-Z, white space and
-    the marks around a word do not matter. Items without words are never found; a missing question or answer counts
-    as fully present, and one of one or two words must stand within `HALF` words of the other part. NULL and empty texts quote
-    nothing. Repeated rows, of documents or items, are reported once each. A benchmark too large for one index
+    each document and item that pass all tests. For items that are one text, name its column as the question's and
+    give None for the answer's: half of the text's trigrams then suffice, wherever in it they lie. Letter case A-Z,
+    white space and the marks around a word do not matter. Items without words are never found; a missing question
+    or answer counts as fully present, and one of one or two words must stand within `HALF` words of the other part.
+    NULL and empty texts quote nothing. Repeated rows, of documents or items, are reported once each. A benchmark too large for one index
     is split into several, and the documents are read once for each.
     """
     spark = documents.sparkSession
@@ -247,7 +249,7 @@ def without_leaks(
     text_column: str = "text",
     item_column: str = "item_id",
     question_column: str = "question",
-    answer_column: str = "answer",
+    answer_column: str | None = "answer",
 ) -> DataFrame:
     """Drop the documents that `find_leaks` reports and keep all others, columns and repeats included."""
     kept = documents
@@ -263,12 +265,3 @@ def without_leaks(
 
         kept = kept.mapInArrow(clean, documents.schema)
     return kept
-
-
-def with_answers(items: DataFrame, text_column: str = "text") -> DataFrame:
-    """Split items that are one text: the last quarter of the words stands for the answer, the rest is the question."""
-    words = F.split(F.trim(text_column), r"[\x20\x09-\x0D]+")
-    cut = F.ceil(F.size(words) * 0.75).cast("int")
-    return items.withColumn("question", F.array_join(F.slice(words, F.lit(1), cut), " ")).withColumn(
-        "answer", F.array_join(F.slice(words, cut + 1, F.size(words)), " ")
-    )

@@ -36,8 +36,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items quoted in documents."""
-    items = contamination.with_answers(_table(spark, folder, "benchmark"))
-    return contamination.find_leaks(_table(spark, folder, "documents"), items).withColumnsRenamed({"id": "doc_id", "item": "item_id"})
+    found = contamination.find_leaks(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"), question_column="text", answer_column=None
+    )
+    return found.withColumnsRenamed({"id": "doc_id", "item": "item_id"})
 
 
 def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from encore.llm import boilerplate, contamination, mixing, perspectives, quality_model, quality_rules, secrets, sharding, token_counts
+import corpus_pipeline
+from encore.llm import boilerplate, contamination, mixing, perspectives, quality_model, quality_rules, queries, secrets, sharding, token_counts
 from encore.llm.text_statistics import with_statistics, word_count
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -90,16 +91,27 @@ def test_pairwise_terms_match_the_double_sum():
 def test_quoted_items_are_found_and_others_are_not(spark, documents):
     rng = random.Random(8)
     items = [" ".join(rng.choice("the of and".split()) if rng.random() < 0.4 else f"t{rng.randint(0, 3000)}" for _ in range(n)) for n in (15, 40, 60, 150, 300)]
-    benchmark = contamination.with_answers(spark.createDataFrame([*enumerate(items), (90, None), (91, "")], "item_id long, text string"))
+    benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, "")], "item_id long, text string")
     clean = [r.text for r in documents.where("doc_id between 1 and 9").collect()]
     quoting = [(1000 + i, f"{clean[i]}\n{item.upper()} {clean[-1]}", "s0", None) for i, item in enumerate(items)]
     half = [(1100, " ".join(items[2].split()[:20]), "s0", None)]
     docs = documents.unionByName(spark.createDataFrame(quoting + half, DOCS))
-    found = {(r.id, r.item) for r in contamination.find_leaks(docs, benchmark).collect()}
+    one_text = {"question_column": "text", "answer_column": None}
+    found = {(r.id, r.item) for r in contamination.find_leaks(docs, benchmark, **one_text).collect()}
     assert found == {(1000 + i, i) for i in range(len(items))}
-    kept = contamination.without_leaks(docs, benchmark)
+    kept = contamination.without_leaks(docs, benchmark, **one_text)
     assert kept.count() == docs.count() - len(items) and kept.columns == docs.columns
-    assert contamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+    assert contamination.find_leaks(docs, benchmark.limit(0), **one_text).count() == 0
+
+
+def test_an_item_quoted_without_its_end_is_found(spark, tmp_path):
+    item = [f"t{i}" for i in range(40)]
+    spark.createDataFrame([(7, " ".join(item))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [" ".join(item[:30]), " ".join(item[10:]), " ".join(item[:12]), "other words"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {(r.doc_id, r.item_id) for r in queries.benchmark_leaks(spark, str(tmp_path)).collect()} == {(0, 7), (1, 7)}
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {2, 3}
 
 
 def test_items_with_short_parts_are_found(spark):
@@ -115,7 +127,7 @@ def test_items_with_short_parts_are_found(spark):
     found = {(r.id, r.item) for r in contamination.find_leaks(docs, benchmark).collect()}
     assert found == {*((i, i) for i in range(5)), *((5 + i, i) for i in range(4))}
     whole = spark.createDataFrame([(i, f"{q} {a or ''}") for i, q, a in items], "item_id long, text string")
-    found = {(r.id, r.item) for r in contamination.find_leaks(docs, contamination.with_answers(whole)).collect()}
+    found = {(r.id, r.item) for r in contamination.find_leaks(docs, whole, question_column="text", answer_column=None).collect()}
     assert found >= {(i, i) for i in range(5)}
 
 
