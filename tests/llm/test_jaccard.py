@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+
 from encore.llm import jaccard
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -74,6 +76,20 @@ def test_one_row_of_each_group_stays(spark):
     ]
 
 
+def test_links_with_few_small_hashes_in_common_are_found(spark):
+    rng = random.Random(2)
+    texts: list[str] = []
+    while len(texts) < 6:
+        common, *own = ([f"w{rng.getrandbits(40)}" for _ in range(n)] for n in (40, 70, 70))
+        pair = [" ".join(common + x) for x in own]
+        a, b = (set(s[:16]) for s in jaccard._shingle_sets(pa.array(pair), 5))
+        c, d = (set(s[:24]) for s in jaccard._shingle_sets(pa.array(pair), 5))
+        if not a & b and c & d:
+            texts += pair
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r.id: r.component for r in jaccard.similar_components(docs, percent=15).collect()} == {i: i - i % 2 for i in range(6)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.similar_components(docs).count() == 0
