@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Turn numbers that one rendered piece spans. Longer dialogues come as several pieces.
+#: Turn numbers that one rendered piece spans. Longer dialogues come as several pieces, each opened by the system turns so far.
 PIECE = 256
 OPEN, CLOSE = "<|", "|>"
 
@@ -27,7 +27,8 @@ def rotate_perspectives(
 
     Returns `id`, `perspective` (the speaker who is the assistant), `piece` (from 0, by turn number), `n_turns`, `text`
     and `mask`, an array of (start, end) in characters, end exclusive: what the assistant says and its end mark. System
-    turns open no perspective and appear in all of them. A NULL speaker is named ``unknown``, a NULL text is an empty turn
+    turns open no perspective and appear in all of them; later pieces begin with those of the pieces before, which
+    `n_turns` does not count again. A NULL speaker is named ``unknown``, a NULL text is an empty turn
     and a NULL turn number counts as 0. Turns with the same number are ordered by speaker and text, and repeated rows
     are repeated turns. A dialogue of system turns alone has no perspective. Marks inside a text are split by a space.
     """
@@ -36,9 +37,14 @@ def rotate_perspectives(
         F.coalesce(F.col(turn_column), F.lit(0)).cast("long").alias("turn"),
         F.coalesce(F.col(speaker_column), F.lit("unknown")).alias("speaker"),
         F.replace(F.coalesce(F.col(text_column), F.lit("")), F.lit(OPEN), F.lit("< |")).alias("said"),
-    )
+    ).withColumn("piece", F.floor(F.col("turn") / PIECE))
+    later = spoken.select(F.col("id").alias("of"), F.col("piece").alias("later")).distinct()
+    rules = spoken.where(F.col("speaker") == system).join(later, F.col("id").eqNullSafe(F.col("of")) & (F.col("piece") < F.col("later")))
     people = spoken.where(F.col("speaker") != system).select(F.col("id").alias("of"), F.col("speaker").alias("perspective")).distinct()
-    sides = spoken.join(people, F.col("id").eqNullSafe(F.col("of")))
+    shown = spoken.withColumn("again", F.lit(False)).unionByName(
+        rules.select("id", "turn", "speaker", "said", F.col("later").alias("piece"), F.lit(True).alias("again"))
+    )
+    sides = shown.join(people, F.col("id").eqNullSafe(F.col("of")))
     own = F.col("speaker") == F.col("perspective")
     name = F.replace(F.col("speaker"), F.lit(OPEN), F.lit("< |"))
     head = (
@@ -48,9 +54,8 @@ def rotate_perspectives(
     )
     said = F.concat("said", F.lit(f"{OPEN}end{CLOSE}\n"))
     ordered = (
-        sides.withColumn("piece", F.floor(F.col("turn") / PIECE))
-        .groupBy("id", "perspective", "piece")
-        .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", said.alias("said"), head.alias("head"), own.alias("own")))).alias("t"))
+        sides.groupBy("id", "perspective", "piece")
+        .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", said.alias("said"), head.alias("head"), own.alias("own"), "again"))).alias("t"))
     )
     mask = F.expr(
         """
@@ -63,4 +68,5 @@ def rotate_perspectives(
         """
     )
     text = F.array_join(F.transform("t", lambda x: F.concat(x["head"], x["said"])), "")
-    return ordered.select("id", "perspective", "piece", F.size("t").alias("n_turns"), text.alias("text"), mask.alias("mask"))
+    turns_here = F.size(F.filter("t", lambda x: ~x["again"]))
+    return ordered.select("id", "perspective", "piece", turns_here.alias("n_turns"), text.alias("text"), mask.alias("mask"))

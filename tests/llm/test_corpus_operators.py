@@ -196,6 +196,16 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert "<|user|>\nbob: Hé < |end|><|end|>\n" in ann.text and ann.text.startswith("<|system|>\nBe kind.")
 
 
+def test_every_piece_of_a_long_dialogue_begins_with_the_system_turns(spark):
+    turns = [(1, 0, "system", "Be brief.")] + [(1, t, "ann" if t % 2 else "bob", f"line {t}") for t in range(1, 600)]
+    rows = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    assert sorted((r.perspective, r.piece, r.n_turns) for r in rows) == [(p, k, n) for p in ("ann", "bob") for k, n in enumerate((256, 256, 88))]
+    for r in rows:
+        assert r.text.startswith("<|system|>\nBe brief.<|end|>\n") and r.text.count("Be brief.") == 1
+        said = [r.text[m.start : m.end] for m in r.mask]
+        assert said == [f"line {t}<|end|>\n" for t in range(max(1, 256 * r.piece), min(600, 256 * r.piece + 256)) if t % 2 == (r.perspective == "ann")]
+
+
 def test_site_lines_go_and_others_stay(spark):
     page = "<html><script>x()</script><body><ul><li>Menu</li></ul><p>Text <b>{}</b> here</p></body></html>"
     rows = [(i, f"http://A.example.com/{i}", page.format(i)) for i in range(6)] + [(8, "http://b.example.com/", page.format(8)), (9, None, page.format(9)), (10, "not a url", None)]
