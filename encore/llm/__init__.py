@@ -10,7 +10,10 @@
     secrets         -- secret scans over a ledger of scanned content
     boilerplate     -- lines that repeat over the pages of one site
     token_counts    -- byte-pair token counts from a vocabulary file
+    whitening       -- embeddings on their leading components, scaled to variance 1
+    product_codes   -- embeddings as codebook indexes, one byte for each part
+    near_vectors    -- groups of embeddings whose directions nearly agree
     queries         -- the operators applied to a folder of tables
 
-`ragged`, `stored` and `components` hold what several of them share.
+`ragged`, `vectors`, `eigen`, `stored` and `components` hold what several of them share.
 """

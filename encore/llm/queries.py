@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import boilerplate, contamination, jaccard, mixing, perspectives, quality_model, quality_rules, secrets, sharding, token_counts
+from encore.llm import boilerplate, contamination, jaccard, mixing, near_vectors, perspectives, product_codes
+from encore.llm import quality_model, quality_rules, secrets, sharding, token_counts, whitening
 from encore.llm.text_statistics import word_count
 from encore.session import work_dir
 
@@ -99,3 +100,23 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
     """Tokens of every document under a vocabulary file, by default one in the folder that TOKENIZER_DIR names."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_counts.token_counts(_table(spark, folder, "documents"), vocabulary).withColumnRenamed("id", "doc_id")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its four leading components; a deviation too large for a long is NULL."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"), count=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long")).withColumnRenamed("id", "vec_id")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, with its error and that of all vectors of its label."""
+    coded, codebooks = product_codes.product_codes(_table(spark, folder, "embeddings"))
+    return product_codes.with_label_error(coded).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(product_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings whose directions nearly agree; the one with the least id of each is kept."""
+    found = near_vectors.near_components(_table(spark, folder, "embeddings"), threshold=0.95)
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
