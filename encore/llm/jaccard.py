@@ -6,7 +6,8 @@ two linked sets share one of the `SKETCH` smallest hashes of each, unless the fi
 their union all lie outside the intersection, which at similarity 0.8 happens once in 0.2 ** -24 links
 (6e16). Inside a tile a pair is first held against what bounds its overlap from above: the sizes, then
 a signature of parity bits, in which each differing bit proves one shingle that only one side has.
-Only pairs that pass meet in an exact intersection of their sorted arrays.
+Pairs that pass are held against signatures that grow with the set, and only what is left meets in an exact
+intersection of sorted arrays.
 
 Large groups of near copies would give a number of pairs that grows with their square. So a first pass
 takes one partner for each set, the closest of those before it, and verifies that; a second pass takes all
@@ -47,11 +48,31 @@ def _set_keys(sets: list[np.ndarray]) -> list[bytes]:
     ]
 
 
-def _parity_bits(s: np.ndarray) -> bytes:
-    counts = np.bincount((s >> np.uint64(32)).astype(np.int64) & (BITS - 1), minlength=BITS)
+def _parity_bits(s: np.ndarray, bits: int = BITS) -> bytes:
+    counts = np.bincount((s >> np.uint64(32)).astype(np.int64) & (bits - 1), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
+def _fine_bits(s: np.ndarray) -> bytes:
+    """A signature of at least two bits for each shingle."""
+    return _parity_bits(s, max(BITS, 1 << (2 * len(s)).bit_length()))
+
+
+def _bits_apart(x: bytes, y: bytes) -> int:
+    """Bits in which two signatures differ. The longer one is folded to the length of the other."""
+    a, b = sorted((np.frombuffer(x, dtype=np.uint8), np.frombuffer(y, dtype=np.uint8)), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _may_link(both: np.ndarray, apart: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of ``both`` shingles together, ``apart`` of them on one side only at least, can reach the threshold.
+
+    The overlap is at most (both - apart) / 2, and the threshold asks for both * percent / (100 + percent)."""
+    return (both - apart) * (100 + percent) >= 2 * percent * both
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, arrays)])
     flat = np.concatenate(arrays) if arrays else np.zeros(0, dtype=np.uint64)
@@ -71,8 +92,9 @@ def _signer(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                         pa.array(_set_keys(sets), pa.binary()),
                         _lists([s[:SKETCH] for s in sets]),
                         pa.array([_parity_bits(s) for s in sets], pa.binary()),
+                        pa.array([_fine_bits(s) for s in sets], pa.binary()),
                     ],
-                    names=["id", "text_key", "n_shingles", "set_key", "sketch", "bits"],
+                    names=["id", "text_key", "n_shingles", "set_key", "sketch", "bits", "fine"],
                 )
 
     return sign
@@ -163,8 +185,7 @@ def _comparer(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]
                 a, b = i[meet], j[meet]
                 apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
                 both = size[a] + size[b]
-                # overlap <= (both - apart) / 2, and the threshold asks for overlap >= both * p / (100 + p)
-                may = (both - apart) * (100 + percent) >= 2 * percent * both
+                may = _may_link(both, apart, percent)
                 a, b, apart = a[may], b[may], apart[may]
                 if closest:
                     for x, y in ((a, b), (b, a)):
@@ -185,6 +206,19 @@ def _comparer(percent: int, closest: bool) -> Callable[[Iterator[pa.RecordBatch]
     return compare
 
 
+def _sifter(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs whose fine signatures leave a link possible."""
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fine_a, fine_b = (batch.column(c).to_pylist() for c in ("fine_a", "fine_b"))
+            apart = np.array([_bits_apart(x, y) for x, y in zip(fine_a, fine_b)], dtype=np.int64)
+            both = batch.column("n_shingles_a").to_numpy() + batch.column("n_shingles_b").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(_may_link(both, apart, percent), pa.bool_()))
+
+    return sift
+
+
 def _verifier(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,12 +237,12 @@ def _tiled(filed: DataFrame, *more: str) -> DataFrame:
     """Deal the sets of a key into tiles by size band and, for a key with many sets, by block pair.
 
     A band's sets differ in size by at most the threshold's ratio, so a set meets its own band and the one
-    above, where it is a guest: two guests have met at home."""
+    above, where it is a guest: two guests have met at home. Guests are sent only to bands that have sets."""
     blocks = filed.withColumn("blocks", F.ceil(F.col("sets") / BLOCK).cast("int")).withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     )
     dealt = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(
-        "guest", F.explode(F.array(F.lit(0), F.lit(1)))
+        "guest", F.explode(F.when(F.col("visits"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
     )
     tile = F.xxhash64("key", F.col("band") + F.col("guest"), F.least("block", "other"), F.greatest("block", "other"))
     home, within = F.col("guest") == 0, F.col("block") == F.col("other")
@@ -237,7 +271,7 @@ def similar_components(
     signed = stored(
         texts.mapInArrow(
             _signer(size),
-            f"id {id_type}, text_key long, n_shingles long, set_key binary, sketch array<long>, bits binary",
+            f"id {id_type}, text_key long, n_shingles long, set_key binary, sketch array<long>, bits binary, fine binary",
         ),
         "signatures",
     )
@@ -247,22 +281,20 @@ def similar_components(
         .agg(
             F.min("id").alias("least"),
             F.min(F.struct("id", "text_key")).alias("row"),
-            *(F.first(c).alias(c) for c in ("n_shingles", "sketch", "bits")),
+            *(F.first(c).alias(c) for c in ("n_shingles", "sketch", "bits", "fine")),
         )
         .withColumn("node", F.monotonically_increasing_id()),
         "sets",
     )
-    band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9)
-    filed = stored(
-        sets.select(F.explode("sketch").alias("key"), "node", "n_shingles", "bits", band.alias("band"))
-        .withColumn("sets", F.count("*").over(Window.partitionBy("key")))
-        .where("sets > 1"),
-        "shared-keys",
-    )
-
-    closest = _tiled(filed.withColumn("label", F.col("node"))).mapInArrow(
-        _comparer(percent, closest=True), "node long, partner long, apart long, higher long"
-    )
+    band = F.least(F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100.0 / percent)) + 1e-9), F.lit(62)).cast("int")
+    keys = sets.select(F.explode("sketch").alias("key"), "node", band.alias("band"))
+    bands = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("band")))
+    shared = keys.groupBy("key").agg(F.count("*").alias("sets"), bands.alias("bands")).where("sets > 1")
+    visits = F.call_function("shiftright", F.col("bands"), F.col("band") + 1).bitwiseAND(F.lit(1)) == 1
+    filed = stored(keys.join(shared, "key").select("key", "node", "band", "sets", visits.alias("visits")), "shared-keys")
+
+    signed_keys = filed.join(sets.select("node", F.col("node").alias("label"), "n_shingles", "bits"), "node")
+    closest = _tiled(signed_keys).mapInArrow(_comparer(percent, closest=True), "node long, partner long, apart long, higher long")
     near = stored(
         closest.groupBy("node")
         .agg(F.min(F.struct("higher", "apart", "partner")).alias("best"))
@@ -270,31 +302,31 @@ def similar_components(
         .distinct(),
         "closest-pairs",
     )
-    met = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = sets.join(met, "node").select("node", "set_key", "row.*")
-    same_row = texts["text_key"].eqNullSafe(wanted["text_key"]) & texts["id"].eqNullSafe(wanted["id"])
-    arrays = stored(
-        texts.join(wanted, same_row)
-        .select("node", "set_key", texts["text"])
-        .mapInArrow(_reader(size), "node long, shingles array<long>")
-        .dropDuplicates(["node"]),
-        "shingle-arrays",
-    )
 
     def verified(pairs: DataFrame) -> DataFrame:
+        fine = [sets.select(F.col("node").alias(c), *(F.col(x).alias(f"{x}_{c}") for x in ("n_shingles", "fine"))) for c in ("a", "b")]
+        likely = stored(pairs.join(fine[0], "a").join(fine[1], "b").mapInArrow(_sifter(percent), "a long, b long"), "likely-pairs")
+        # Stored, so that Spark knows its size when it chooses how to join it with the texts.
+        wanted = stored(
+            sets.join(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "set_key", "row.*"), "wanted-texts"
+        )
+        same_row = texts["text_key"].eqNullSafe(wanted["text_key"]) & texts["id"].eqNullSafe(wanted["id"])
+        arrays = stored(
+            texts.join(wanted, same_row)
+            .select("node", "set_key", texts["text"])
+            .mapInArrow(_reader(size), "node long, shingles array<long>")
+            .dropDuplicates(["node"]),
+            "shingle-arrays",
+        )
         sides = [arrays.select(F.col("node").alias(c), F.col("shingles").alias(f"shingles_{c}")) for c in ("a", "b")]
-        return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(_verifier(percent), "a long, b long")
+        return likely.join(sides[0], "a").join(sides[1], "b").mapInArrow(_verifier(percent), "a long, b long")
 
     links = stored(verified(near), "links")
     labels = connected_components(links)
-    apart = (
-        filed.join(labels, "node", "left")
-        .withColumn("label", F.coalesce("label", "node"))
-        .join(sets.join(met, "node").select("node", "sketch"), "node")
-        .withColumn("least", F.min("label").over(Window.partitionBy("key")))
-        .withColumn("greatest", F.max("label").over(Window.partitionBy("key")))
-        .where("least <> greatest")
-    )
+    met = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labelled = stored(filed.join(met, "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), "labelled-keys")
+    open_keys = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("greatest")).where("least <> greatest")
+    apart = labelled.join(open_keys.select("key"), "key").join(sets.select("node", "n_shingles", "bits", "sketch"), "node")
     rest = _tiled(apart, "key", "sketch").mapInArrow(_comparer(percent, closest=False), "a long, b long").distinct()
     labels = connected_components(links.unionByName(stored(verified(rest), "late-links")))
 

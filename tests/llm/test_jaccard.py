@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 
 from encore.llm import jaccard
@@ -93,3 +94,14 @@ def test_links_with_few_small_hashes_in_common_are_found(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.similar_components(docs).count() == 0
+
+
+def test_fine_signatures_never_hide_shared_shingles():
+    rng = np.random.default_rng(3)
+    for own, common in ((0, 5), (10, 300), (2000, 50), (700, 3000), (3, 20_000)):
+        a, b = (np.unique(rng.integers(2**63, size=n, dtype=np.uint64)) for n in (own + 1, own // 2 + 1))
+        shared = np.unique(rng.integers(2**63, size=common, dtype=np.uint64))
+        x, y = np.union1d(a, shared), np.union1d(b, shared)
+        apart = jaccard._bits_apart(jaccard._fine_bits(x), jaccard._fine_bits(y))
+        assert apart <= len(np.setxor1d(x, y))
+        assert apart > 0.4 * len(np.setxor1d(x, y))
