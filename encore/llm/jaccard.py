@@ -32,6 +32,8 @@ from encore.llm.stored import stored
 SKETCH = 24
 #: Parity bits of a set's signature.
 BITS = 512
+#: Words of 64 bits in the filter that spares texts nobody asks for the shuffle. It bounds what is broadcast: 3 MB.
+FILTER_WORDS = 1 << 18
 #: Sets of one key in a block; a key with more is compared block by block.
 BLOCK = 4096
 
@@ -233,6 +235,16 @@ def _verifier(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return verify
 
 
+def _asked_for(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose `text_key` may be in ``wanted``: all that are, and a share of the rest.
+
+    Each wanted key sets one bit in a table of fixed size. With very many keys the filter lets all rows through."""
+    word = F.pmod("text_key", F.lit(FILTER_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64("text_key"), F.lit(64)).cast("int"))
+    asked = wanted.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return texts.join(F.broadcast(asked), word == F.col("word")).where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def _tiled(filed: DataFrame, *more: str) -> DataFrame:
     """Deal the sets of a key into tiles by size band and, for a key with many sets, by block pair.
 
@@ -306,14 +318,14 @@ def similar_components(
     def verified(pairs: DataFrame) -> DataFrame:
         fine = [sets.select(F.col("node").alias(c), *(F.col(x).alias(f"{x}_{c}") for x in ("n_shingles", "fine"))) for c in ("a", "b")]
         likely = stored(pairs.join(fine[0], "a").join(fine[1], "b").mapInArrow(_sifter(percent), "a long, b long"), "likely-pairs")
-        # Stored, so that Spark knows its size when it chooses how to join it with the texts.
         wanted = stored(
             sets.join(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "set_key", "row.*"), "wanted-texts"
         )
-        same_row = texts["text_key"].eqNullSafe(wanted["text_key"]) & texts["id"].eqNullSafe(wanted["id"])
+        asked = _asked_for(texts, wanted)
+        same_row = asked["text_key"].eqNullSafe(wanted["text_key"]) & asked["id"].eqNullSafe(wanted["id"])
         arrays = stored(
-            texts.join(wanted, same_row)
-            .select("node", "set_key", texts["text"])
+            asked.join(wanted, same_row)
+            .select("node", "set_key", asked["text"])
             .mapInArrow(_reader(size), "node long, shingles array<long>")
             .dropDuplicates(["node"]),
             "shingle-arrays",
