@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,17 +81,17 @@ class SqlRule:
 def sql_rule_report(session: SparkSession, rules: Iterable[SqlRule]) -> DataFrame:
     """Run every rule's query over the views of ``session``; one row per rule with ``result`` and ``status``.
 
-    ``result`` is the first cell as a whole number, or NULL where the query has no row, gives no number or names
-    something unknown (which is logged). NULL and a result equal to the minimum fail.
+    ``result`` is the first cell as a whole number, or NULL where the query has no row, gives no number or fails, whether
+    it cannot be read or stops while running (both are logged). NULL and a result equal to the minimum fail.
     """
 
     def first_cell(rule: SqlRule) -> int | None:
         try:
             answer = session.sql(rule.query)
-        except AnalysisException as error:
+            row = answer.toDF(*(f"c{k}" for k in range(len(answer.columns)))).select(F.col("c0").try_cast("bigint")).first()
+        except PySparkException as error:
             log.error("rule %s cannot run: %s", rule.rule_id, error)
             return None
-        row = answer.toDF(*(f"c{k}" for k in range(len(answer.columns)))).select(F.col("c0").try_cast("bigint")).first()
         return row and row[0]
 
     rows = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,3 +89,34 @@ def consecutive_pairs(
         F.lead(F.lit(True)).over(wp).alias("__more"),
     ).where(F.col("__more")).drop("__more")
     return inside.unionByName(across)
+
+
+def latest_state(
+    df: DataFrame,
+    states: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    best: Sequence[Column],
+    piece: Column,
+) -> DataFrame:
+    """Add `state`: per row, the latest row of ``states`` with equal keys whose time is not after its own.
+
+    Both sides have the columns ``keys`` and the time ``at``. Of several states at one time the first under ``best``
+    counts, which must be a total order. A row without any state so far, or with a NULL key or time, gets NULL.
+
+    This is an as-of join without a range join: both sides are laid into one timeline per key, along which the last
+    state is carried. The timeline is split by ``piece``, an expression over ``at`` that never decreases with it (its
+    hour, say), and pieces hand their last state on through one summary row each, so a hot key is spread over tasks.
+    """
+    known = reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in [*keys, at]))
+    single = best_row_per_key(states.where(known), [*keys, at], best)
+    place = [*keys, at, piece.alias("__piece")]
+    timeline = single.select(*place, F.struct(*states.columns).alias("state"), F.lit(0).alias("__side")).unionByName(
+        df.select(*place, F.lit(1).alias("__side"), F.struct(*df.columns).alias("__row")), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy(*keys, "__piece").orderBy(at, "__side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = timeline.withColumn("state", F.last("state", ignorenulls=True).over(so_far)).where(F.col("__side") == 1)
+    ends = timeline.groupBy(*keys, "__piece").agg(F.max_by("state", F.when(F.col("__side") == 0, F.col(at))).alias("__end"))
+    before = Window.partitionBy(*keys).orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, "__piece", F.last("__end", ignorenulls=True).over(before).alias("__carried"))
+    return inside.join(carried, [*keys, "__piece"], "left").select("__row.*", F.coalesce("state", "__carried").alias("state"))

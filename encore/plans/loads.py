@@ -368,14 +368,21 @@ def run_load_row_count(spark: SparkSession, folder: str, first=FIRST_DAY, last=L
     return load_row_counts(events, read_table(spark, folder, "song_catalog"))
 
 
+def check_tables(warehouse: Warehouse, rules: DataFrame, tables: dict[str, DataFrame], report: str = "quality_report") -> None:
+    """Evaluate every rule, store the report, then raise if any rule failed."""
+    warehouse.replace(report, quality_report(rules, tables))
+    enforce(warehouse.read(report))
+
+
 def run_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rule evaluated against a one-batch load of all staged data."""
-    tables = build_star(
-        read_table(spark, folder, "listens"),
-        read_table(spark, folder, "song_catalog"),
-        read_table(spark, folder, "known_users"),
-    )
-    return quality_report(read_table(spark, folder, "quality_rules"), tables)
+    """The stored report of every rule, over a one-batch load of all staged data. A failed rule fails the check (it is logged)."""
+    warehouse = Warehouse(spark, work_dir(spark, "quality"))
+    users, listens, catalog, rules = (read_table(spark, folder, t) for t in ("known_users", "listens", "song_catalog", "quality_rules"))
+    try:
+        check_tables(warehouse, rules, build_star(listens, catalog, users))
+    except QualityCheckFailed as failed:
+        log.error("%s", failed)
+    return warehouse.read("quality_report")
 
 
 #: The fact is not empty and has artists, times are recent, the first user is known, every play has its time row.

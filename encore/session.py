@@ -37,3 +37,14 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared root and read it back.
+
+    Later steps start from the files: they neither repeat the work before nor depend on executors that may be lost. The
+    folder is new in each run and stays until the shared folder is emptied.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

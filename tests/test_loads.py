@@ -45,3 +45,22 @@ def test_quality_gate_raises_after_reporting_every_rule(spark, sf0001):
     assert rows[7] == "skipped" and rows[8] == "failed" and rows[1] == "passed"
     with pytest.raises(QualityCheckFailed):
         enforce(report)
+
+
+def test_rules_after_one_that_stops_while_running_are_still_checked(spark):
+    from encore.operators.quality import SqlRule, sql_rule_report
+
+    rules = [SqlRule(1, "SELECT 1 / 0", 0), SqlRule(2, "SELECT nothing", 0), SqlRule(3, "SELECT 2", 1)]
+    assert [(r.result, r.status) for r in sql_rule_report(spark, rules).collect()] == [(None, "failed"), (None, "failed"), (2, "passed")]
+
+
+def test_the_quality_check_stores_its_report_and_then_fails(spark, sf0001):
+    from encore.operators.quality import QualityCheckFailed
+    from encore.operators.sinks import Warehouse
+    from encore.session import read_table, work_dir
+
+    warehouse = Warehouse(spark, work_dir(spark, "quality-test"))
+    tables = {"users": read_table(spark, sf0001, "known_users")}
+    with pytest.raises(QualityCheckFailed):
+        loads.check_tables(warehouse, read_table(spark, sf0001, "quality_rules"), tables)
+    assert warehouse.read("quality_report").count() == read_table(spark, sf0001, "quality_rules").count()
