@@ -15,5 +15,5 @@
     near_vectors    -- groups of embeddings whose directions nearly agree
     queries         -- the operators applied to a folder of tables
 
-`ragged`, `vectors`, `eigen`, `stored` and `components` hold what several of them share.
+`ragged`, `vectors` and `eigen` hold what several of them share.
 """
