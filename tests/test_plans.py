@@ -3,7 +3,7 @@ no unpartitioned window except over a bounded top-k."""
 
 import pytest
 
-from encore.plans import activity, approx, catalog, loads, staging, star
+from encore.plans import activity, approx, audience, catalog, loads, similarity, staging, star
 from encore.session import read_table
 
 
@@ -34,6 +34,10 @@ JOBS = {
     "artist_coordinates_audit": catalog.run_artist_coordinates_audit,
     "approx_distinct_listeners": approx.run_approx_distinct_listeners,
     "sample_plays": approx.run_sample_plays,
+    "song_feedback": audience.run_song_feedback,
+    "play_totals": audience.run_play_totals,
+    "reach_by_range": audience.run_reach_by_range,
+    "similar_users_by_bands": similarity.run_similar_users_by_bands,
     **{name[4:]: getattr(activity, name) for name in dir(activity) if name.startswith("run_")},
 }
 BOUNDED_TOP_K = {"top_users_by_plays"}
