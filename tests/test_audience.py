@@ -8,6 +8,7 @@ from encore.plans import audience, similarity, statement_sql
 from tests.compare import assert_same, duckdb_rows
 
 CASES = {
+    "artist_payouts": audience.run_artist_payouts,
     "song_feedback": audience.run_song_feedback,
     "play_totals": audience.run_play_totals,
     "artist_sequence_components": similarity.run_artist_sequence_components,

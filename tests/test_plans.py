@@ -35,6 +35,7 @@ JOBS = {
     "approx_distinct_listeners": approx.run_approx_distinct_listeners,
     "sample_plays": approx.run_sample_plays,
     "song_feedback": audience.run_song_feedback,
+    "artist_payouts": audience.run_artist_payouts,
     "play_totals": audience.run_play_totals,
     "reach_by_range": audience.run_reach_by_range,
     "similar_users_by_bands": similarity.run_similar_users_by_bands,
