@@ -7,8 +7,6 @@ exceeds its cap. A target then becomes whole repetitions of the source's documen
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,31 +14,46 @@ from encore.session import stored
 
 #: Slots into which a source's documents are dealt by hash, to find where its sample ends.
 SLOTS = 4096
-#: Sources that a mix may have. Their totals are worked on where the job is planned.
-MAX_SOURCES = 100_000
-
-
-def targets(sizes: Mapping[str | None, int], weights: Mapping[str | None, float], total: float, epochs: float) -> dict[str | None, float]:
-    """Share ``total`` by weight among sources, none above ``epochs`` times its size."""
-    out: dict[str | None, float] = {}
-    open_sources = {s for s in sizes if weights[s] > 0}
-    left = float(total)
-    while open_sources:
-        unit = left / sum(weights[s] for s in open_sources)
-        full = {s for s in open_sources if unit * weights[s] >= epochs * sizes[s]}
-        for s in full or open_sources:
-            out[s] = float(epochs * sizes[s]) if full else unit * weights[s]
-        if not full:
-            break
-        left -= sum(out[s] for s in full)
-        open_sources -= full
-    return {s: out.get(s, 0.0) for s in sizes}
+
+
+def turn_weights(sources: DataFrame) -> DataFrame:
+    """Add `weight`: 1, 2, 3, 1, 2, 3 and so on along the sources in order of code points, NULL last.
+
+    Sources are sorted in ranges, so their number does not matter; only the ranges' row counts meet in one task."""
+    source = F.col("source").asc_nulls_last()
+    ranges = stored(sources.repartitionByRange(source).withColumn("range", F.spark_partition_id()), "ordered-sources")
+    ahead = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("range").count().select("range", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("start"))
+    number = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(source)) - 1
+    return ranges.join(starts, "range").select(*sources.columns, (number % 3 + 1).cast("double").alias("weight"))
+
+
+def with_targets(sources: DataFrame, epochs: int) -> DataFrame:
+    """Add `target`: all sizes together shared out by `weight`, none above ``epochs`` times its `source_size`.
+
+    The share that one unit of weight gets rises from step to step, as sources reach their cap and leave the rest to the
+    others, until no further source does. Each step is one aggregate over the sources. Weights are added up as decimals,
+    so the order of rows does not change a target. A weight of 0 gives a target of 0.
+    """
+    cap = F.col("source_size") * epochs
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    unit, full = 0.0, -1
+    while True:
+        capped = F.col("weight") * unit >= cap
+        step = sources.where("weight > 0").agg(
+            F.count(F.when(capped, 1)).alias("full"),
+            F.coalesce(F.sum(F.when(capped, cap)), F.lit(0)).alias("taken"),
+            F.sum(F.when(~capped, F.col("weight").cast("decimal(38, 18)"))).alias("open"),
+        ).first()
+        if step.full == full or not step.open:
+            return sources.withColumn("target", F.least(F.col("weight") * unit, cap.cast("double")))
+        full, unit = step.full, (total - step.taken) / float(step.open)
 
 
 def mix_plan(
     documents: DataFrame,
     size: Column,
-    weights: Mapping[str | None, float] | None = None,
+    weights: DataFrame | None = None,
     epochs: int = 3,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -48,12 +61,12 @@ def mix_plan(
 ) -> DataFrame:
     """Say how often each document enters the mix.
 
-    ``size`` is a document's size, such as its words; all sizes together are shared out. ``weights`` gives each
-    source's weight; without it the sources, in order of code points with NULL last, weigh 1, 2, 3, 1, 2, 3 and so
-    on. Returns `id`, `source`, `size`, `source_size`, `target`, `repeats` and `text_order`, a hash that orders the
+    ``size`` is a document's size, such as its words; all sizes together are shared out. ``weights`` has one row
+    per `source` with its `weight`, and sources without one stay out; by default they weigh 1, 2, 3, 1, 2, 3 and so on, in
+    order of code points with NULL last. Returns `id`, `source`, `size`, `source_size`, `target`, `repeats` and `text_order`, a hash that orders the
     source's documents. The part of an epoch takes documents in that order up to the one whose end lies nearest to
     the target, so a source misses its target by half a document at most. The same input and seed give the
-    same mix. Documents of size 0 take no room and are repeated as the hash decides; an empty table gives an empty mix.
+    same mix. Documents of size 0 take no room and are repeated as the hash decides, within ``epochs``; an empty table gives an empty mix.
     """
     sized = stored(
         documents.select(
@@ -65,28 +78,27 @@ def mix_plan(
         "document-sizes",
     )
     slots = stored(sized.groupBy("source", "slot").agg(F.sum("size").alias("slot_size")), "slot-sizes")
-    rows = slots.groupBy("source").agg(F.sum("slot_size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    sizes = {r.source: r.size for r in sorted(rows, key=lambda r: (r.source is None, r.source or ""))}
-    weights = weights or {s: k % 3 + 1 for k, s in enumerate(sizes)}
-    goal = targets(sizes, weights, sum(sizes.values()), epochs)
-    plan = documents.sparkSession.createDataFrame(
-        [(s, sizes[s], goal[s], int(goal[s] // sizes[s]) if sizes[s] else 0) for s in sizes],
-        f"source {documents.schema[source_column].dataType.simpleString()}, source_size long, target double, whole int",
-    )
+    sources = slots.groupBy("source").agg(F.sum("slot_size").alias("source_size"))
+    if weights is None:
+        weighted = turn_weights(sources)
+    else:
+        given = weights.select(F.col("source").alias("of"), F.col("weight").cast("double").alias("weight"))
+        weighted = sources.join(given, F.col("source").eqNullSafe(F.col("of")), "left").drop("of").fillna(0.0, ["weight"])
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
+    plan = with_targets(stored(weighted, "source-weights"), epochs).withColumn("whole", whole)
 
     # The sample ends inside one slot of each source: full slots lie before it, and only its own rows need an order.
     before = Window.partitionBy("source").orderBy("slot")
     ends = (
         slots.withColumn("end", F.sum("slot_size").over(before))
         .withColumnRenamed("source", "of")
-        .join(F.broadcast(plan), F.col("of").eqNullSafe(F.col("source")))
+        .join(plan, F.col("of").eqNullSafe(F.col("source")))
         .withColumn("part", F.col("target") - F.col("whole") * F.col("source_size"))
         .select("source", "source_size", "target", "whole", "slot", "part", "end", (F.col("end") - F.col("slot_size")).alias("start"))
     )
+    # Joined by slot too, a source with most of the rows is spread over tasks.
     placed = sized.alias("d").join(
-        F.broadcast(ends.alias("e")), F.col("d.source").eqNullSafe(F.col("e.source")) & (F.col("d.slot") == F.col("e.slot"))
+        ends.alias("e"), F.col("d.source").eqNullSafe(F.col("e.source")) & (F.col("d.slot") == F.col("e.slot"))
     ).select("d.id", "d.source", "d.size", "d.text_order", "d.slot", "source_size", "target", "whole", "part", "start", "end")
     cut = (F.col("start") < F.col("part")) & (F.col("part") < F.col("end"))
     output = ["id", "source", "size", "source_size", "target", "repeats", "text_order"]
@@ -96,7 +108,7 @@ def mix_plan(
         sampled.withColumn("repeats", F.col("whole") + (F.col("reach") <= F.col("part")).cast("int"))
         .select(output)
         .unionByName(
-            placed.where(~cut).withColumn("repeats", F.col("whole") + (F.col("end") <= F.col("part")).cast("int")).select(output)
+            placed.where(~cut).withColumn("repeats", F.least(F.col("whole") + (F.col("end") <= F.col("part")).cast("int"), F.lit(epochs))).select(output)
         )
     )
 

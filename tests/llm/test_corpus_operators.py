@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,10 +132,40 @@ def test_items_with_short_parts_are_found(spark):
     assert found >= {(i, i) for i in range(5)}
 
 
-def test_targets_never_pass_the_cap():
-    got = mixing.targets({"a": 10, "b": 100, None: 50}, {"a": 3, "b": 1, None: 1}, 160, 3)
-    assert got == {"a": 30.0, "b": 65.0, None: 65.0}
-    assert mixing.targets({"a": 0}, {"a": 1}, 0, 3) == {"a": 0.0}
+def test_targets_never_pass_the_cap(spark):
+    def targets(*rows):
+        sources = spark.createDataFrame(rows, "source string, source_size long, weight double")
+        return {r.source: r.target for r in mixing.with_targets(sources, 3).collect()}
+
+    assert targets(("a", 10, 3.0), ("b", 100, 1.0), (None, 50, 1.0)) == {"a": 30.0, "b": 65.0, None: 65.0}
+    assert targets(("a", 0, 1.0)) == {"a": 0.0}
+    assert targets(("a", 10, 0.0), ("b", 10, 1.0)) == {"a": 0.0, "b": 20.0}
+    assert targets(("a", 10, 0.0), ("b", 1, 1.0)) == {"a": 0.0, "b": 3.0}
+
+
+def test_any_number_of_sources_can_be_mixed(spark):
+    count = 120_000
+    docs = spark.range(count).select(F.col("id").alias("doc_id"), F.format_string("s%06d", "id").alias("source"), (F.col("id") % 5 + 1).alias("n"))
+    rows = mixing.mix_plan(docs, F.col("n")).toPandas().sort_values("id")
+    size, weight = rows["source_size"].to_numpy(), rows["id"].to_numpy() % 3 + 1
+    assert len(rows) == count and (size == rows["id"] % 5 + 1).all()
+    low, high = 0.0, 1e6  # The share of a weight of 1, closed in on from both sides.
+    for _ in range(200):
+        unit = (low + high) / 2
+        low, high = (unit, high) if np.minimum(weight * unit, 3 * size).sum() < size.sum() else (low, unit)
+    assert np.allclose(rows["target"], np.minimum(weight * low, 3 * size))
+
+
+def test_given_weights_decide_and_empty_texts_keep_the_limit(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], i // 2 % 3) for i in range(600)] + [(900, None, 4)], "doc_id long, source string, n long")
+    weights = spark.createDataFrame([("a", 1000.0), ("b", 1.0)], "source string, weight double")
+    rows = mixing.mix_plan(docs, F.col("n"), weights).collect()
+    taken = defaultdict(int)
+    for r in rows:
+        taken[r.source] += r.size * r.repeats
+    assert len(rows) == 601 and max(r.repeats for r in rows) == 3 and taken[None] == 0
+    assert abs(taken["a"] - 604 * 1000 / 1001) <= 2 and abs(taken["b"] - 604 / 1001) <= 2
+    assert mixing.mix_plan(docs.limit(0), F.col("n")).isEmpty()
 
 
 def test_mix_comes_near_its_targets(documents):
