@@ -79,6 +79,13 @@ class DayTable:
         """Add rows; ``day`` says in which partition each belongs."""
         self._insert(self._marked(rows, day, loaded_from), overwrite=False)
 
+    def add_missing(self, rows: DataFrame, day: Column, days: Iterable[dt.date | None]) -> None:
+        """Add the rows that the partitions of ``days`` lack, each once; ``days`` must name every day of theirs.
+
+        All columns are compared and NULLs are equal, so adding the same rows again changes nothing."""
+        new = self._marked(rows, day, None).select(*self._stored_schema.fieldNames())
+        self._insert(new.subtract(self.stored(days)), overwrite=False)
+
     def merged(self, rows: DataFrame, day: Column, days: Iterable[dt.date | None], loaded_from: str) -> DataFrame:
         """The partitions of ``days`` after ``rows`` have replaced the stored rows of equal key. NULL keys match nothing.
 
