@@ -6,7 +6,7 @@ latest event, so the last one is whole, and what follows it is what the models p
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +16,7 @@ from encore.functions import user_id
 from encore.operators.relational import best_row_per_key
 from encore.plans.activity import clean_events
 from encore.plans.star import PLAY_PAGE
-from encore.session import read_table, stored
+from encore.session import read_table, stored, work_dir
 
 WEEK_MS = 7 * 86_400_000
 UPGRADED, CANCELLED = "Submit Upgrade", "Cancellation Confirmation"
@@ -83,7 +83,11 @@ def with_score(rows: DataFrame, training: DataFrame) -> DataFrame:
         return assembler.transform(part.withColumns({f"log_{c}": F.log1p(c) for c in FEATURES}))
 
     learner = LogisticRegression(labelCol="label", regParam=0.01)
-    model = learner.fit(assembled(training.withColumn("label", F.col("reached_next").cast("double"))).select("features", "label"))
+    fitted = learner.fit(assembled(training.withColumn("label", F.col("reached_next").cast("double"))).select("features", "label"))
+    # A fitted model holds on to its session, which cannot be sent to tasks once metrics were observed in it. A loaded one does not.
+    path = work_dir(rows.sparkSession, "model")
+    fitted.save(path)
+    model = LogisticRegressionModel.load(path)
     return model.transform(assembled(rows)).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
 
 

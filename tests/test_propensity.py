@@ -1,6 +1,8 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from encore.plans import propensity
 
@@ -46,6 +48,14 @@ def test_users_about_to_upgrade_rank_first(spark, events):
     assert ranked_right(got, looked & got.keys()) > 0.85
 
 
+def test_scores_after_metrics_were_observed_in_the_session(spark, events):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    scored = propensity.upgrade_propensity(spark.createDataFrame(events[0], LISTENS))
+    assert scored.where("score between 0 and 1").count() == 120
+
+
 def test_every_user_is_scored_before_cancelling(spark, events):
     rows, _, failed = events
     got = propensity.churn_scores(spark.createDataFrame(rows, LISTENS)).collect()
