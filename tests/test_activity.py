@@ -24,3 +24,15 @@ def test_matches_sql(spark, sf001, name):
 def test_odd_rows_match_sql(spark, odd, name):
     job = getattr(activity, f"run_{name}")
     assert_same(job(spark, odd), odd, statement_sql(name))
+
+
+def test_events_are_cleaned_in_one_shuffle(spark):
+    names = [f"log_data/2018/11/2018-11-0{d}-events.json" for d in (3, 4)]
+    rows = [(names[0], 1, 1, "free"), (names[0], 1, 1, "free"), (names[1], 1, 1, "paid"), (names[0], 2, 1, "free"), (names[0], 2, 1, "paid")]
+    rows += [(name, None, 1, "free") for name in (*names, names[0])] + [(None, 2, 1, "free"), (None, 3, None, "free")]
+    events = spark.createDataFrame(rows, "source_file string, ts long, sessionid long, level string")
+    cleaned = activity.clean_events(events)
+    want = {*rows} - {rows[0], (None, 2, 1, "free")}
+    got = [tuple(r)[:4] for r in cleaned.collect()]
+    assert len(got) == len(want) and {*got} == want
+    assert activity.clean_events(events)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
