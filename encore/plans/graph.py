@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from encore.operators.relational import consecutive_pairs
 from encore.plans.activity import clean_plays
-from encore.session import read_table
+from encore.session import read_table, stored
+
+
+def session_plays(listens: DataFrame) -> DataFrame:
+    """Clean plays with an artist, a ts and a session, as `sessionid`, `ts`, `iteminsession` and the trimmed `artist`."""
+    return clean_plays(listens).where(
+        F.col("artist").isNotNull() & F.col("ts").isNotNull() & F.col("sessionid").isNotNull()
+    ).select("sessionid", "ts", "iteminsession", F.trim("artist").alias("artist"))
 
 
 def transition_edges(listens: DataFrame) -> DataFrame:
@@ -18,9 +25,15 @@ def transition_edges(listens: DataFrame) -> DataFrame:
     pairs are formed, never all pairs of a session, and the walk runs per
     session, which holds one listener's plays of one visit.
     """
-    plays = clean_plays(listens).where(
-        F.col("artist").isNotNull() & F.col("ts").isNotNull() & F.col("sessionid").isNotNull()
-    ).select("sessionid", "ts", "iteminsession", F.trim("artist").alias("artist"))
+    return _edges(session_plays(listens))
+
+
+def artists_in_plays(listens: DataFrame) -> DataFrame:
+    """Every artist that appears in a clean play with a ts and a session."""
+    return session_plays(listens).select("artist").distinct()
+
+
+def _edges(plays: DataFrame) -> DataFrame:
     hour = F.floor(F.col("ts") / F.lit(3_600_000))
     pairs = consecutive_pairs(plays, ["sessionid"], ["ts", "iteminsession"], "artist", hour)
     steps = pairs.select(F.col("artist").alias("src"), F.col("next_artist").alias("dst"))
@@ -28,14 +41,6 @@ def transition_edges(listens: DataFrame) -> DataFrame:
     return steps.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
 
 
-def artists_in_plays(listens: DataFrame) -> DataFrame:
-    """Every artist that appears in a clean play with a ts and a session."""
-    plays = clean_plays(listens).where(
-        F.col("artist").isNotNull() & F.col("ts").isNotNull() & F.col("sessionid").isNotNull()
-    )
-    return plays.select(F.trim("artist").alias("artist")).distinct()
-
-
 def random_walk_scores(
     nodes: DataFrame,
     edges: DataFrame,
@@ -86,7 +91,9 @@ def random_walk_scores(
 
 
 def artist_rank(listens: DataFrame) -> DataFrame:
-    return random_walk_scores(artists_in_plays(listens), transition_edges(listens))
+    """Score the artists of clean plays. Plays and edges are written once, since several steps read them."""
+    plays = stored(session_plays(listens), "session-plays")
+    return random_walk_scores(plays.select("artist").distinct(), stored(_edges(plays), "artist-steps"))
 
 
 def run_artist_rank(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import numpy as np
 
 from encore.plans import graph
+from encore.session import read_table
 
 
 def test_artist_rank_matches_power_iteration(spark, sf001):
@@ -51,3 +52,11 @@ def test_consecutive_pairs_split_by_piece_equal_one_walk(spark):
     w = Window.partitionBy("k").orderBy("t", "v")
     whole = df.select("k", "v", F.lead("v").over(w).alias("next_v")).where(F.col("next_v").isNotNull())
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_artist_rank_reads_events_once(spark, sf0001, monkeypatch):
+    listens = read_table(spark, sf0001, "listens")
+    given = []
+    monkeypatch.setattr(graph, "random_walk_scores", lambda nodes, edges: given.extend((nodes, edges)))
+    graph.artist_rank(listens)
+    assert [set(df.inputFiles()) & set(listens.inputFiles()) for df in given] == [set(), set()]
