@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from encore.plans import graph
+from encore.plans import graph, similarity
 from encore.session import read_table
 
 
@@ -60,3 +60,8 @@ def test_artist_rank_reads_events_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(graph, "random_walk_scores", lambda nodes, edges: given.extend((nodes, edges)))
     graph.artist_rank(listens)
     assert [set(df.inputFiles()) & set(listens.inputFiles()) for df in given] == [set(), set()]
+
+
+def test_similar_users_read_events_once(spark, sf0001):
+    listens = read_table(spark, sf0001, "listens")
+    assert not set(similarity.similar_users(listens, bands=2).inputFiles()) & set(listens.inputFiles())
