@@ -1,3 +1,4 @@
+from encore.operators import merge
 from encore.plans import statement_sql
 from encore.plans import star
 from tests.compare import assert_same
@@ -5,3 +6,12 @@ from tests.compare import assert_same
 
 def test_fact_songplays_matches_sql(spark, sf001):
     assert_same(star.run_fact_songplays(spark, sf001), sf001, statement_sql("fact_songplays"))
+
+
+def test_more_plays_are_made_distinct_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 10)
+    names = ["userid", "page", "auth", "level", "artist", "song", "location", "useragent"]
+    rows = [(n % 400, n % 5, "7", star.PLAY_PAGE, *("x" * 6)) for n in range(405)]
+    plays = spark.createDataFrame(rows, f"ts long, sessionid long, {', '.join(f'{n} string' for n in names)}")
+    fact = star.fact_rows(plays, spark.createDataFrame([], star.ARTISTS_SCHEMA), spark.createDataFrame([], star.SONGS_SCHEMA))
+    assert fact.rdd.getNumPartitions() == 41 and fact.count() == 400
