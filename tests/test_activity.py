@@ -1,5 +1,6 @@
 import pytest
 
+from encore.operators import merge
 from encore.plans import activity, statement_sql
 from tests.compare import assert_same
 
@@ -36,3 +37,11 @@ def test_events_are_cleaned_in_one_shuffle(spark):
     got = [tuple(r)[:4] for r in cleaned.collect()]
     assert len(got) == len(want) and {*got} == want
     assert activity.clean_events(events)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_more_events_are_cleaned_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 10)
+    rows = [("log_data/2018/11/2018-11-03-events.json", n, n % 7) for n in range(400)]
+    events = spark.createDataFrame(rows, "source_file string, ts long, sessionid long")
+    cleaned = activity.clean_events(events)
+    assert cleaned.rdd.getNumPartitions() == 40 and cleaned.count() == 400
