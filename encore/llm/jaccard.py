@@ -340,7 +340,9 @@ def similar_components(
     open_keys = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("greatest")).where("least <> greatest")
     apart = labelled.join(open_keys.select("key"), "key").join(sets.select("node", "n_shingles", "bits", "sketch"), "node")
     rest = _tiled(apart, "key", "sketch").mapInArrow(_comparer(percent, closest=False), "a long, b long").distinct()
-    labels = connected_components(links.unionByName(stored(verified(rest), "late-links")))
+    # The groups found so far are stars already, so only the late links take further steps.
+    stars = labels.select(F.col("node").alias("a"), F.col("label").alias("b"))
+    labels = connected_components(stars.unionByName(stored(verified(rest), "late-links")))
 
     grouped = sets.select("set_key", "node", F.col("least").alias("id")).join(labels, "node", "left").withColumn(
         "label", F.coalesce("label", "node")

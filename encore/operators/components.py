@@ -15,15 +15,14 @@ def _to_least(pairs: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours below the least node it knows."""
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    both = edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
     return both.join(_to_least(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours below the least of them. Takes edges with u > v."""
     met = edges.join(_to_least(edges), "u")
-    moved = met.where("v > least").select(F.col("v").alias("u"), F.col("least").alias("v"))
-    return moved.unionByName(met.select("u", F.col("least").alias("v"))).distinct()
+    return met.select(F.explode(F.array("u", "v")).alias("u"), F.col("least").alias("v")).where("u > v").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

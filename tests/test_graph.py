@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from encore.operators import components
 from encore.plans import graph, similarity
 from encore.session import read_table
 
@@ -65,3 +66,11 @@ def test_artist_rank_reads_events_once(spark, sf0001, monkeypatch):
 def test_similar_users_read_events_once(spark, sf0001):
     listens = read_table(spark, sf0001, "listens")
     assert not set(similarity.similar_users(listens, bands=2).inputFiles()) & set(listens.inputFiles())
+
+
+def test_a_step_towards_components_reads_each_shuffle_once(spark, tmp_path):
+    spark.range(1, 50).selectExpr("id as u", "id - 1 as v").write.parquet(str(tmp_path / "edges"))
+    step = components._small_star(components._large_star(spark.read.parquet(str(tmp_path / "edges"))))
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join ") <= 3
+    assert plan.count("Exchange ") <= 7
